@@ -53,19 +53,46 @@ def newest(events: DataFrame, k: int) -> DataFrame:
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*newest_order())))
 
 
-def dashboard_report(events: DataFrame, recent: int = 10) -> DataFrame:
-    """One row: totals, rounded means, three breakdown maps and the newest request ids.
+def dashboard_parts(events: DataFrame, recent: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Mergeable partial state of the report: one totals row, breakdown counts, newest events.
 
-    Empty input gives the zero row: counts 0, avg_text_length 0, NULL speed and
-    pitch means, empty maps and an empty list.
+    Parts of disjoint event sets merge by :func:`merge_parts`, which is how the
+    streaming report keeps itself current one micro-batch at a time.
     """
     totals = events.agg(
         F.count(F.lit(1)).alias("total_requests"),
-        F.sum("length").alias("len_sum"), F.count("length").alias("len_n"),
-        F.sum(exact_decimal(F.coalesce(F.col("speed"), F.lit(1.0)))).alias("speed_sum"),
-        F.sum(exact_decimal(F.coalesce(F.col("pitch"), F.lit(1.0)))).alias("pitch_sum"))
+        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("len_sum"),
+        F.count("length").alias("len_n"),
+        F.coalesce(F.sum(exact_decimal(F.coalesce(F.col("speed"), F.lit(1.0)))),
+                   F.lit(0).cast("decimal(37,10)")).alias("speed_sum"),
+        F.coalesce(F.sum(exact_decimal(F.coalesce(F.col("pitch"), F.lit(1.0)))),
+                   F.lit(0).cast("decimal(37,10)")).alias("pitch_sum"))
     counts = breakdown_counts(events)
-    ids = newest(events, recent).select(
+    top = events.select("timestamp", "request_id").orderBy(*newest_order()).limit(recent)
+    return totals, counts, top
+
+
+def merge_parts(a: tuple[DataFrame, DataFrame, DataFrame], b: tuple[DataFrame, DataFrame, DataFrame],
+                recent: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parts of the union of two disjoint event sets."""
+    totals = a[0].unionByName(b[0]).agg(
+        *[F.sum(c).cast(t).alias(c) for c, t in (("total_requests", "long"), ("len_sum", "long"),
+                                                  ("len_n", "long"), ("speed_sum", "decimal(37,10)"),
+                                                  ("pitch_sum", "decimal(37,10)"))])
+    counts = (a[1].unionByName(b[1]).groupBy("dimension", "value")
+              .agg(F.sum("events").cast("long").alias("events")))
+    top = a[2].unionByName(b[2]).orderBy(*newest_order()).limit(recent)
+    return totals, counts, top
+
+
+def report_from_parts(totals: DataFrame, counts: DataFrame, top: DataFrame) -> DataFrame:
+    """The one-row report from its parts.
+
+    Empty input gives the zero row: counts 0, avg_text_length 0, NULL speed and
+    pitch means, empty maps and an empty list.
+    """
+    ranked = top.withColumn("pos", F.row_number().over(Window.orderBy(*newest_order())))
+    ids = ranked.select(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "request_id"))),
                     lambda s: s["request_id"])).scalar()
     empty = F.create_map().cast("map<string,bigint>")
@@ -79,6 +106,11 @@ def dashboard_report(events: DataFrame, recent: int = 10) -> DataFrame:
         F.coalesce(ids, F.array().cast("array<string>")).alias("recent_request_ids"))
 
 
+def dashboard_report(events: DataFrame, recent: int = 10) -> DataFrame:
+    """One row: totals, rounded means, three breakdown maps and the newest request ids."""
+    return report_from_parts(*dashboard_parts(events, recent))
+
+
 def _label(c: str) -> Column:
     v = F.col(c)
     return F.when(v.isNull() | (v == ""), F.lit("N/A")).otherwise(v)
@@ -139,5 +171,5 @@ def daily_breakdowns(events: DataFrame) -> DataFrame:
     return breakdown_counts(events.withColumn("day", event_day()), "day")
 
 
-__all__ = ["dashboard_report", "activity_feed", "recent_by_folder", "folder_dashboard",
+__all__ = ["dashboard_report", "dashboard_parts", "merge_parts", "report_from_parts", "activity_feed", "recent_by_folder", "folder_dashboard",
            "daily_breakdowns", "breakdown_counts", "dimension_rows", "newest"]

@@ -155,8 +155,13 @@ def request_id(key: Column) -> Column:
 
 def outcomes(requests: DataFrame, results: DataFrame) -> DataFrame:
     """One row per request_key with status, reason, effective settings and the attempt used."""
-    parsed = parse_requests(first_deliveries(requests))
-    joined = parsed.join(latest_attempts(results), "request_key", "left")
+    return outcomes_for_first(first_deliveries(requests), latest_attempts(results))
+
+
+def outcomes_for_first(first: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Outcomes of first deliveries (one row per key) against latest attempts (one per key)."""
+    parsed = parse_requests(first)
+    joined = parsed.join(attempts, "request_key", "left")
     failed = (F.col("attempt").isNull() | F.col("error").isNotNull()
               | F.col("finished_at").isNull())
     reason = (F.when(F.col("validation").isNotNull(), F.col("validation"))

@@ -1,0 +1,75 @@
+"""Writers: typed tables, event JSON and keyed snapshots.
+
+Every writer is idempotent: it overwrites what it owns (a whole table, the
+partitions it produces, or a numbered snapshot), so a rerun or a task retry
+leaves the same output instead of a second copy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from voxlake.session import path_exists
+
+SNAPSHOT_PREFIX = "snapshot="
+
+
+def write_json_events(events: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Write events as JSON lines with NULL fields kept (``"speed": null``).
+
+    With ``partition_col`` the write replaces only the partitions present in
+    ``events`` (dynamic overwrite), so rewriting a day or a batch is harmless.
+    """
+    w = (events.write.mode("overwrite").option("ignoreNullFields", "false")
+         .option("partitionOverwriteMode", "dynamic"))
+    if partition_col:
+        w = w.partitionBy(partition_col)
+    w.json(path)
+
+
+def list_versions(spark: SparkSession, path: str, prefix: str = SNAPSHOT_PREFIX) -> list[int]:
+    """Numbers of the complete ``<prefix><n>`` folders under ``path``, ascending."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete snapshot of a keyed table, or None when there is none."""
+    snaps = list_versions(spark, path)
+    if not snaps:
+        return None
+    return spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{snaps[-1]}")
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
+           version: int | None = None) -> int:
+    """Merge ``updates`` into the keyed table at ``path`` by replacing rows with the same key.
+
+    Each merge writes a new complete snapshot ``snapshot=<n>`` (previous ones are
+    kept for readers in flight); readers take the newest snapshot that has a
+    success marker. Passing the same ``version`` again rewrites that snapshot
+    from the one before it, so replaying a merge is harmless.
+    """
+    snaps = list_versions(spark, path)
+    if version is None:
+        version = (snaps[-1] + 1) if snaps else 0
+    base_versions = [s for s in snaps if s < version]
+    merged = updates
+    if base_versions:
+        base = spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{base_versions[-1]}")
+        merged = base.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    merged.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_PREFIX}{version}")
+    return version
+
+
+__all__ = ["write_json_events", "read_latest", "upsert"]

@@ -306,3 +306,17 @@ def _aware(v):
 def rows(df):
     """Collected rows as dicts, with timestamps as UTC-aware datetimes."""
     return [_aware(r.asDict(recursive=True)) for r in df.collect()]
+
+
+# --- the line-by-line reading of the streaming reports ----------------------------
+
+def stream_rows(files):
+    """Dicts as a JSON-lines reader sees every body: objects, array elements, or all-NULL rows."""
+    for r in files:
+        for line in re.split(r"\r\n|\r|\n", r["body"] or ""):
+            if line.strip(WS) == "":
+                continue
+            ok, v = loads_one(line)
+            items = v if ok and isinstance(v, list) else [v if ok else None]
+            for item in items:
+                yield item if isinstance(item, dict) else {}

@@ -126,12 +126,12 @@ def read_event_folder(spark: SparkSession, path: str, recursive: bool = True) ->
 
     Each file is read whole. ``folder`` is the file's parent directory and
     ``written_at`` its modification time. A missing folder gives no rows.
+    Spark's file sources skip zero-byte files, so an empty file yields no row
+    here (it would not be an event either way).
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], EVENT_FILE_SCHEMA)
-    raw = (spark.read.option("wholetext", True)
-           .option("recursiveFileLookup", str(recursive).lower())
-           .text(path))
+    raw = spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
     fp = F.col("_metadata.file_path")
     return raw.select(
         F.regexp_extract(fp, r"([^/]*)$", 1).alias("file_name"),

@@ -42,51 +42,59 @@ def breakdown_counts(events: DataFrame, *keys: str) -> DataFrame:
             .groupBy(*keys, "dimension", "value").agg(F.count(F.lit(1)).alias("events")))
 
 
-def _breakdown_map(counts: DataFrame, dim: str) -> Column:
-    entries = F.collect_list(F.when(F.col("dimension") == dim, F.struct("value", "events")))
-    return counts.select(F.map_from_entries(entries)).scalar()
-
-
 def newest(events: DataFrame, k: int) -> DataFrame:
     """The ``k`` newest events (timestamp descending, NULL as 0, then request_id) with ``pos`` 1..k."""
     top = events.orderBy(*newest_order()).limit(k)
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*newest_order())))
 
 
-def dashboard_parts(events: DataFrame, recent: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Mergeable partial state of the report: one totals row, breakdown counts, newest events.
+TOTALS = "_all"  # dimension of the parts row that holds the totals
+
 
-    Parts of disjoint event sets merge by :func:`merge_parts`, which is how the
-    streaming report keeps itself current one micro-batch at a time.
+def dashboard_parts(events: DataFrame, recent: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Mergeable partial state of the report, from one pass over the events.
+
+    ``counts`` has one row per (dimension, value) with its event count, plus a
+    ``_all`` row with the totals and exact sums; ``top`` holds the ``recent``
+    newest events. Parts of disjoint event sets merge by :func:`merge_parts`,
+    which is how the streaming report keeps itself current batch by batch.
     """
-    totals = events.agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("len_sum"),
-        F.count("length").alias("len_n"),
-        F.coalesce(F.sum(exact_decimal(F.coalesce(F.col("speed"), F.lit(1.0)))),
-                   F.lit(0).cast("decimal(37,10)")).alias("speed_sum"),
-        F.coalesce(F.sum(exact_decimal(F.coalesce(F.col("pitch"), F.lit(1.0)))),
-                   F.lit(0).cast("decimal(37,10)")).alias("pitch_sum"))
-    counts = breakdown_counts(events)
+    dims = [F.struct(F.lit(dim).alias("dimension"),
+                     F.coalesce(F.col(src), F.lit(default)).alias("value"),
+                     F.lit(False).alias("is_total"))
+            for dim, (src, default) in BREAKDOWN_DEFAULTS.items()]
+    dims.append(F.struct(F.lit(TOTALS).alias("dimension"), F.lit(None).cast("string").alias("value"),
+                         F.lit(True).alias("is_total")))
+    rows = events.select("length", "speed", "pitch", F.inline(F.array(*dims)))
+
+    def total_only(c):
+        return F.when(F.col("is_total"), c)
+
+    counts = rows.groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(total_only(F.col("length"))).cast("long").alias("len_sum"),
+        F.count(total_only(F.col("length"))).alias("len_n"),
+        F.sum(total_only(exact_decimal(F.coalesce(F.col("speed"), F.lit(1.0))))).alias("speed_sum"),
+        F.sum(total_only(exact_decimal(F.coalesce(F.col("pitch"), F.lit(1.0))))).alias("pitch_sum"))
     top = events.select("timestamp", "request_id").orderBy(*newest_order()).limit(recent)
-    return totals, counts, top
+    return counts, top
 
 
-def merge_parts(a: tuple[DataFrame, DataFrame, DataFrame], b: tuple[DataFrame, DataFrame, DataFrame],
-                recent: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
+def merge_parts(a: tuple[DataFrame, DataFrame], b: tuple[DataFrame, DataFrame],
+                recent: int = 10) -> tuple[DataFrame, DataFrame]:
     """Parts of the union of two disjoint event sets."""
-    totals = a[0].unionByName(b[0]).agg(
-        *[F.sum(c).cast(t).alias(c) for c, t in (("total_requests", "long"), ("len_sum", "long"),
-                                                  ("len_n", "long"), ("speed_sum", "decimal(37,10)"),
-                                                  ("pitch_sum", "decimal(37,10)"))])
-    counts = (a[1].unionByName(b[1]).groupBy("dimension", "value")
-              .agg(F.sum("events").cast("long").alias("events")))
-    top = a[2].unionByName(b[2]).orderBy(*newest_order()).limit(recent)
-    return totals, counts, top
+    counts = a[0].unionByName(b[0]).groupBy("dimension", "value").agg(
+        F.sum("events").cast("long").alias("events"),
+        F.sum("len_sum").cast("long").alias("len_sum"),
+        F.sum("len_n").cast("long").alias("len_n"),
+        F.sum("speed_sum").cast("decimal(38,10)").alias("speed_sum"),
+        F.sum("pitch_sum").cast("decimal(38,10)").alias("pitch_sum"))
+    top = a[1].unionByName(b[1]).orderBy(*newest_order()).limit(recent)
+    return counts, top
 
 
-def report_from_parts(totals: DataFrame, counts: DataFrame, top: DataFrame) -> DataFrame:
-    """The one-row report from its parts.
+def report_from_parts(counts: DataFrame, top: DataFrame) -> DataFrame:
+    """The one-row report from its parts, in one aggregation over the small ``counts``.
 
     Empty input gives the zero row: counts 0, avg_text_length 0, NULL speed and
     pitch means, empty maps and an empty list.
@@ -95,14 +103,24 @@ def report_from_parts(totals: DataFrame, counts: DataFrame, top: DataFrame) -> D
     ids = ranked.select(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "request_id"))),
                     lambda s: s["request_id"])).scalar()
-    empty = F.create_map().cast("map<string,bigint>")
-    return totals.select(
+    is_total = F.col("dimension") == TOTALS
+
+    def total(c):
+        return F.sum(F.when(is_total, F.col(c)))
+
+    maps = [F.map_from_entries(F.collect_list(F.when(F.col("dimension") == d,
+                                                     F.struct("value", "events"))))
+            .alias(f"{d}_breakdown") for d in BREAKDOWN_DEFAULTS]
+    agg = counts.agg(
+        F.coalesce(total("events"), F.lit(0)).cast("long").alias("total_requests"),
+        total("len_sum").alias("len_sum"), total("len_n").alias("len_n"),
+        total("speed_sum").alias("speed_sum"), total("pitch_sum").alias("pitch_sum"), *maps)
+    return agg.select(
         "total_requests",
         F.coalesce(round_mean("len_sum", "len_n"), F.lit(0.0)).alias("avg_text_length"),
         round_mean("speed_sum", "total_requests").alias("avg_speed"),
         round_mean("pitch_sum", "total_requests").alias("avg_pitch"),
-        *[F.coalesce(_breakdown_map(counts, d), empty).alias(f"{d}_breakdown")
-          for d in BREAKDOWN_DEFAULTS],
+        *[f"{d}_breakdown" for d in BREAKDOWN_DEFAULTS],
         F.coalesce(ids, F.array().cast("array<string>")).alias("recent_request_ids"))
 
 

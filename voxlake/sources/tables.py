@@ -7,11 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("speech_requests", "synth_results", "event_files", "event_log",
           "audio_files", "downloads", "system_voices")
 
+# Tables whose rows carry JSON text: parsing dominates their jobs, so their
+# scans are spread over all cores when the files offer too few splits.
+TEXT_TABLES = ("event_files", "speech_requests", "event_log")
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than cores.
+
+    A large table already has at least one split per core and is returned as
+    it is (no shuffle); a small table stored as one row group would otherwise
+    put all of its parsing on a single task.
+    """
+    sc = df.sparkSession.sparkContext
+    target = sc.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the data root; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df

@@ -41,8 +41,17 @@ def is_array(v) -> Column:
 
 
 def json_type(v) -> Column:
-    """JSON type name of a VARIANT: object, array, string, number, boolean or null."""
-    kind = F.schema_of_variant(_col(v))
+    """JSON type name of a VARIANT: object, array, string, number, boolean or null.
+
+    When the type is tested more than once, materialize ``schema_of_variant``
+    in its own column and use :func:`type_name` on it, so it is computed once.
+    """
+    return type_name(F.schema_of_variant(_col(v)))
+
+
+def type_name(kind) -> Column:
+    """JSON type name from the text of ``schema_of_variant``."""
+    kind = _col(kind)
     return (F.when(kind.startswith("OBJECT"), "object")
             .when(kind.startswith("ARRAY"), "array")
             .when(kind == "STRING", "string")

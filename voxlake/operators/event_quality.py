@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxlake.functions import json as J
 from voxlake.functions.time import epoch_seconds, epoch_timestamp, event_time, minute_start, \
     utc_day, whole_seconds, local_text
-from voxlake.sources.event_files import rejection_reason
+from voxlake.sources.event_files import with_verdict
 
 LATE_AFTER_SECONDS = 600
 DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -16,9 +16,9 @@ DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 def corrupt_event_files(files: DataFrame) -> DataFrame:
     """Every event-file row that is not an event, with the first reason that applies."""
-    r = files.select("folder", "file_name", rejection_reason().alias("reason"),
-                     F.length("body").alias("body_chars"), "written_at")
-    return r.filter(F.col("reason").isNotNull())
+    r = with_verdict(files, ("folder", "file_name", "written_at", "body"))
+    return (r.filter(F.col("reason").isNotNull())
+            .select("folder", "file_name", "reason", F.length("body").alias("body_chars"), "written_at"))
 
 
 def duplicate_event_bodies(event_rows: DataFrame) -> DataFrame:

@@ -108,10 +108,12 @@ def payload_field_usage(requests: DataFrame) -> DataFrame:
     """Top-level fields and JSON types clients send, over every delivery."""
     v = J.single_json("payload")
     p = requests.select("received_at", v.alias("_v"))
+    kinds = F.transform(F.map_entries(J.object_fields("_v")),
+                        lambda e: F.struct(e["key"].alias("field"),
+                                           F.schema_of_variant(e["value"]).alias("kind")))
     entries = F.when(J.is_object("_v"),
-                     F.transform(F.map_entries(J.object_fields("_v")),
-                                 lambda e: F.struct(e["key"].alias("field"),
-                                                    J.json_type(e["value"]).alias("json_type"))))
+                     F.transform(kinds, lambda e: F.struct(e["field"].alias("field"),
+                                                           J.type_name(e["kind"]).alias("json_type"))))
     not_obj = F.array(F.struct(F.lit("").alias("field"), F.lit("not_object").alias("json_type")))
     rows = p.select("received_at", F.inline(F.coalesce(entries, not_obj)))
     return rows.groupBy("field", "json_type").agg(

@@ -64,27 +64,28 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
                     "f.user_agent", "deliveries"))
 
 
-def _number(v: Column, kind: str) -> tuple[Column, Column]:
-    """(value as double, is_bad) for a JSON field holding a number or numeric text."""
-    t = J.json_type(v)
-    raw = F.try_variant_get(v, "$", "string")
-    clean = F.regexp_replace(X.trim_unicode(raw), "_", "")
+REQUEST_FIELDS = ("text", "voice", "language", "emotion", "speed", "pitch", "volume")
+
+
+def _number(v: Column, t: Column, kind: str) -> tuple[Column, Column]:
+    """(value as double, is_bad) for a JSON field holding a number or numeric text.
+
+    ``v`` is the field's VARIANT and ``t`` its JSON type name.
+    """
+    raw = X.trim_unicode(F.try_variant_get(v, "$", "string"))
     pattern = FLOAT_TEXT if kind == "float" else INT_TEXT
-    text_ok = X.trim_unicode(raw).rlike(pattern)
-    num = F.try_variant_get(v, "$", "double")
-    as_text = clean.try_cast("double")
-    value = (F.when(t == "number", num)
-             .when((t == "string") & text_ok, as_text))
+    value = (F.when(t == "number", F.try_variant_get(v, "$", "double"))
+             .when((t == "string") & raw.rlike(pattern),
+                   F.regexp_replace(raw, "_", "").try_cast("double")))
     absent = v.isNull() | (t == "null")
     bad = ~absent & value.isNull()
     if kind == "int":
-        value = F.when(value.isNotNull(), F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)))
+        value = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)).cast("double")
     return value, bad
 
 
-def _text_value(v: Column, default: str) -> Column:
+def _text_value(v: Column, t: Column, default: str) -> Column:
     """A JSON field as text: strings as they are, other values as their JSON text."""
-    t = J.json_type(v)
     return (F.when(v.isNull() | (t == "null"), F.lit(default))
             .when(t == "string", F.try_variant_get(v, "$", "string"))
             .otherwise(F.to_json(v)))
@@ -99,31 +100,39 @@ def parse_requests(first: DataFrame) -> DataFrame:
     """Effective request values and validation verdict for each first delivery.
 
     Adds ``is_object, text, voice, language, emotion, speed, pitch, volume,
-    validation`` (NULL when the request passes validation).
+    validation`` (NULL when the request passes validation). The body is parsed
+    once, and each field's VARIANT and JSON type are computed once in their own
+    projections before the rules use them.
     """
-    v = J.single_json("payload")
-    p = first.withColumn("_v", v)
-    obj = J.is_object("_v")
-
-    def fld(name):
-        return J.field("_v", name, "variant")
-
-    speed, speed_bad = _number(fld("speed"), "float")
-    pitch, pitch_bad = _number(fld("pitch"), "float")
-    volume, volume_bad = _number(fld("volume"), "int")
-    text = _text_value(fld("text"), REQUEST_DEFAULTS["text"])
-    emotion_raw = F.try_variant_get(fld("emotion"), "$", "string")
-    emotion = F.when(J.json_type(fld("emotion")) == "string",
-                     F.when(emotion_raw.isin(*VALID_EMOTIONS), emotion_raw)).otherwise(F.lit(None))
+    cols = list(first.columns)
+    p = first.withColumn("_v", J.single_json("payload"))
+    p = p.select(*cols, J.is_object("_v").alias("is_object"),
+                 *[J.field("_v", f, "variant").alias(f"_f_{f}") for f in REQUEST_FIELDS])
+    p = p.select("*", *[F.schema_of_variant(f"_f_{f}").alias(f"_k_{f}") for f in REQUEST_FIELDS])
+    p = p.select("*", *[J.type_name(f"_k_{f}").alias(f"_t_{f}") for f in REQUEST_FIELDS])
+
+    def v(f):
+        return F.col(f"_f_{f}")
+
+    def t(f):
+        return F.col(f"_t_{f}")
+
+    speed, speed_bad = _number(v("speed"), t("speed"), "float")
+    pitch, pitch_bad = _number(v("pitch"), t("pitch"), "float")
+    volume, volume_bad = _number(v("volume"), t("volume"), "int")
+    text = _text_value(v("text"), t("text"), REQUEST_DEFAULTS["text"])
+    emotion_raw = F.try_variant_get(v("emotion"), "$", "string")
+    emotion = F.when((t("emotion") == "string") & emotion_raw.isin(*VALID_EMOTIONS), emotion_raw)
+    obj = F.col("is_object")
     validation = (F.when(~obj, "bad_payload")
                   .when(speed_bad | pitch_bad | volume_bad, "bad_number")
                   .when(text == "", "empty_text"))
     return p.select(
-        *[c for c in first.columns],
-        obj.alias("is_object"),
+        *cols, "is_object",
         F.when(obj, text).alias("text"),
-        F.when(obj, _text_value(fld("voice"), REQUEST_DEFAULTS["voice"])).alias("voice"),
-        F.when(obj, _text_value(fld("language"), REQUEST_DEFAULTS["language"])).alias("language"),
+        F.when(obj, _text_value(v("voice"), t("voice"), REQUEST_DEFAULTS["voice"])).alias("voice"),
+        F.when(obj, _text_value(v("language"), t("language"), REQUEST_DEFAULTS["language"]))
+        .alias("language"),
         F.when(obj, F.coalesce(emotion, F.lit("happy"))).alias("emotion"),
         F.when(obj, clamp(F.coalesce(speed, F.lit(REQUEST_DEFAULTS["speed"])), *SPEED_RANGE))
         .alias("speed"),

@@ -106,19 +106,24 @@ def events(files: DataFrame, fields: Iterable[str] | None = None,
     return v.select(*cols)
 
 
-def rejection_reason(file_name="file_name", body="body"):
-    """Why an event-file row is not an event, or NULL when it is one.
+def with_verdict(files: DataFrame, keep: Sequence[str] = (*FILE_COLUMNS, "body")) -> DataFrame:
+    """Event-file rows with ``event`` (the parsed body, or NULL), ``is_event`` and ``reason``.
 
-    'name' (not ending in .json), 'empty' (blank body), 'not_object' (valid
-    JSON of another type) or 'unparseable'.
+    ``reason`` says why a row is not an event, the first that applies: 'name'
+    (not ending in .json), 'empty' (blank body), 'unparseable' or 'not_object'
+    (valid JSON of another type); it is NULL for events. The body is parsed
+    once, in its own projection, and the verdict is built on that column.
     """
-    fn = F.col(file_name) if isinstance(file_name, str) else file_name
-    b = F.col(body) if isinstance(body, str) else body
-    v = J.single_json(b)
-    return (F.when(~F.coalesce(fn.endswith(".json"), F.lit(False)), "name")
-            .when(F.coalesce(b.rlike(r"^[\p{IsWhite_Space}\x{FEFF}]*$"), F.lit(True)), "empty")
-            .when(v.isNull(), "unparseable")
-            .when(~J.is_object(v), "not_object"))
+    name_ok = F.coalesce(F.col("file_name").endswith(".json"), F.lit(False))
+    blank = F.coalesce(F.col("body").rlike(r"^[\p{IsWhite_Space}\x{FEFF}]*$"), F.lit(True))
+    parsed = files.select(*keep, name_ok.alias("_name_ok"), blank.alias("_blank"),
+                          J.single_json("body").alias("_v"))
+    judged = parsed.select(*keep, "_name_ok", "_blank", "_v", J.is_object("_v").alias("_obj"))
+    is_event = F.col("_name_ok") & F.col("_obj")
+    reason = (F.when(~F.col("_name_ok"), "name").when(F.col("_blank"), "empty")
+              .when(F.col("_v").isNull(), "unparseable").when(~F.col("_obj"), "not_object"))
+    return judged.select(*keep, F.when(is_event, F.col("_v")).alias("event"),
+                         is_event.alias("is_event"), reason.alias("reason"))
 
 
 def read_event_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:

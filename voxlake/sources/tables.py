@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("speech_requests", "synth_results", "event_files", "event_log",
           "audio_files", "downloads", "system_voices")
 
-# Tables whose rows carry JSON text: parsing dominates their jobs, so their
-# scans are spread over all cores when the files offer too few splits.
-TEXT_TABLES = ("event_files", "speech_requests", "event_log")
+# Tables whose jobs parse JSON right after the scan: their scans are spread
+# over all cores when the files offer too few splits. Request bodies are parsed
+# only after the per-key aggregation, whose shuffle already spreads them.
+TEXT_TABLES = ("event_files", "event_log")
 
 
 def table_path(root: str, name: str) -> str:

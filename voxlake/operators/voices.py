@@ -52,9 +52,10 @@ def resolve_voices(requested: DataFrame, catalog: DataFrame,
         F.lower("gender").alias("g"), F.lower("voice_name").alias("n")))
     r = F.lower(F.col("requested_voice"))
     hit = F.col("g").contains(r) | F.coalesce(F.col("n").contains(r), F.lit(False))
-    matched = (requested.join(c, hit, "left")
-               .groupBy("requested_voice").agg(F.min("v").alias("v")))
-    zero = c.filter(F.col("v.voice_index") == 0).select(F.col("v").alias("zero"))
-    return (matched.join(zero, F.lit(True), "left")
-            .select("requested_voice", F.coalesce("v", "zero").alias("v"))
-            .select("requested_voice", "v.voice_index", "v.voice_id", "v.voice_name", "v.gender"))
+    # Candidates are the matching voices plus voice 0 as the fallback; the
+    # smallest (not a match, index) pair is the first match, else voice 0.
+    cand = requested.join(c, hit | (F.col("v.voice_index") == 0), "left")
+    best = F.min(F.struct((~hit).alias("fallback"), F.col("v").alias("v")))
+    return (cand.groupBy("requested_voice").agg(best.alias("b"))
+            .select("requested_voice", "b.v.voice_index", "b.v.voice_id", "b.v.voice_name",
+                    "b.v.gender"))

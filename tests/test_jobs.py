@@ -139,3 +139,20 @@ def test_valid_requests_only_passes_validation(spark, root):
 def test_code_point_lengths(spark, name):
     from voxlake.functions.text import code_points
     assert spark.range(1).select(code_points(F.lit(name))).first()[0] == len(name)
+
+
+def test_read_audio_folder_feeds_the_inventory(spark, tmp_path):
+    from voxlake.operators.assets import audio_asset_inventory
+    from voxlake.sources.audio import read_audio_folder
+    folder = tmp_path / "audio"
+    folder.mkdir()
+    # Made-up audio headers for the test.
+    (folder / "tts_00000001.mp3").write_bytes(b"ID3" + b"\x00" * 200)
+    (folder / "tts_00000002.wav").write_bytes(b"RIFF" + b"\x00" * 4 + b"WAVE" + b"\x00" * 1100)
+    (folder / "tts_00000003.aiff").write_bytes(b"FORM" + b"\x00" * 50)
+    got = {r["file_name"]: r for r in P.rows(audio_asset_inventory(read_audio_folder(spark, str(folder))))}
+    assert {k: (v["format"], v["size_bytes"], v["valid"], v["size_label"]) for k, v in got.items()} == {
+        "tts_00000001.mp3": ("mp3", 203, True, "203 B"),
+        "tts_00000002.wav": ("wav", 1112, True, "1.09 KB"),
+        "tts_00000003.aiff": ("aiff", 54, False, "54 B")}
+    assert read_audio_folder(spark, str(tmp_path / "none")).count() == 0

@@ -283,3 +283,21 @@ def test_legacy_log_report_and_duplicates(spark, root, tables):
     got = sorted((r["line_no"], r["previous_line_no"], r["request_id"])
                  for r in P.rows(L.log_duplicates(spark, root)))
     assert got == sorted(want)
+
+
+def test_voice_usage_by_language(spark, root, tables, want_outcomes):
+    from collections import Counter
+    cat = {}
+    for v in tables["system_voices"]:
+        i = v["voice_index"]
+        cat[i] = (v["voice_name"] if v["voice_name"] is not None else f"Voice{i}",
+                  "female" if i % 2 == 0 else "male")
+
+    def resolve(name):
+        hits = [i for i in sorted(cat) if name.lower() in cat[i][1] or name.lower() in cat[i][0].lower()]
+        return hits[0] if hits else 0
+
+    want = Counter((o["language"], o["voice"]) for o in want_outcomes.values() if o["reason"] == "ok")
+    got = {(r["language"], r["requested_voice"]): (r["voice_index"], r["requests"])
+           for r in P.rows(R.voice_usage_by_language(spark, root))}
+    assert got == {k: (resolve(k[1]), n) for k, n in want.items()}

@@ -15,7 +15,7 @@ EMOTION_EMOJI = {"happy": "😊", "sad": "😢", "angry": "😠", "calm": "😌"
 # is always empty.
 EMOTION_SUFFIX = {"happy": "! 😊", "sad": "... 😢", "angry": "!! 😠", "calm": ". 😌"}
 
-# Speaking-rate multipliers of the emotion table (kept for reference; the
+# Speaking-rate multipliers of the emotion table (documented with it; the
 # service never applies them).
 EMOTION_SPEED_MULTIPLIER = {"happy": 1.1, "sad": 0.8, "angry": 1.2, "calm": 0.7}
 

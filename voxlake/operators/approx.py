@@ -34,7 +34,7 @@ def approx_top_words(events: DataFrame, k: int = 20) -> DataFrame:
 
     Counts come from a distributed aggregation that spills instead of holding
     the vocabulary in memory, followed by a bounded top-k, so the estimate is
-    exact; the contract's error budget is not needed.
+    exact, well inside any error budget.
     """
     top = word_frequency(events).orderBy(F.desc("frequency"), F.asc("word")).limit(k)
     return top.select("word", F.col("frequency").cast("double").alias("frequency"))

@@ -126,3 +126,18 @@ def approx_distinct_clients_daily(requests: DataFrame, rsd: float = 0.01) -> Dat
     return (requests.groupBy(utc_day("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.approx_count_distinct("client_ip", rsd).cast("double").alias("distinct_clients")))
+
+
+def hourly_error_rate(results: DataFrame) -> DataFrame:
+    """Per UTC hour of attempt start: attempts, failures, unfinished attempts and failure share.
+
+    A failure is an attempt with an error text; reported copies count once.
+    """
+    from voxlake.functions.time import hour_start
+    a = distinct_attempts(results)
+    return (a.groupBy(hour_start("started_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count(F.when(F.col("error").isNotNull(), 1)).alias("failed_attempts"),
+                 F.count(F.when(F.col("finished_at").isNull(), 1)).alias("unfinished_attempts"),
+                 F.count_distinct("request_key").alias("requests"))
+            .withColumn("failure_share", F.col("failed_attempts") / F.col("attempts")))

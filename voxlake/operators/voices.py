@@ -59,3 +59,19 @@ def resolve_voices(requested: DataFrame, catalog: DataFrame,
     return (cand.groupBy("requested_voice").agg(best.alias("b"))
             .select("requested_voice", "b.v.voice_index", "b.v.voice_id", "b.v.voice_name",
                     "b.v.gender"))
+
+
+def voice_usage_by_language(outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Successful requests per language and the installed voice their voice name resolves to.
+
+    Shows, for example, how many requests asking for 'male' were spoken by a
+    female voice, per language. Only the distinct voice names are resolved;
+    the answer is joined back on the name.
+    """
+    ok = outcomes.filter(F.col("reason") == "ok").select("language", "voice")
+    per = ok.groupBy("language", "voice").agg(F.count(F.lit(1)).alias("requests"))
+    names = per.select(F.col("voice").alias("requested_voice")).distinct()
+    resolved = resolve_voices(names, catalog)
+    return (per.join(resolved, per["voice"] == resolved["requested_voice"], "left")
+            .select("language", F.col("voice").alias("requested_voice"), "voice_index",
+                    "voice_name", "gender", "requests"))

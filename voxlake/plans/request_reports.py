@@ -103,3 +103,15 @@ def voice_lookup(spark: SparkSession, root: str) -> DataFrame:
     catalog = V.voice_catalog(read_table(spark, root, "system_voices"))
     asked = V.requested_voices(read_table(spark, root, "speech_requests"))
     return V.resolve_voices(asked, catalog)
+
+
+def hourly_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly speech-service attempts, failures and failure share, for alerting."""
+    utc(spark)
+    return RS.hourly_error_rate(read_table(spark, root, "synth_results"))
+
+
+def voice_usage_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Successful requests per language and the installed voice that speaks them."""
+    catalog = V.voice_catalog(read_table(spark, root, "system_voices"))
+    return V.voice_usage_by_language(RQ.synthesize_requests(*_inputs(spark, root)), catalog)

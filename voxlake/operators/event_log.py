@@ -19,16 +19,18 @@ def kept_lines(log: DataFrame) -> DataFrame:
 
 
 def checked_events(log: DataFrame) -> DataFrame:
-    """Kept lines; evaluating ``_ok`` fails the job on a line that is not one JSON object."""
+    """Kept lines with ``_one``: 1 for an event, and a job failure for a line that is not
+    one JSON object. Summing ``_one`` counts the events and forces every line's check."""
     k = kept_lines(log)
-    return k.withColumn("_ok", F.assert_true(J.is_object("event"),
-                                             F.lit("event log line is not a JSON object")))
+    return k.withColumn("_one", F.when(J.is_object("event"), F.lit(1)).otherwise(
+        F.raise_error(F.concat(F.lit("event log line "), F.col("line_no").cast("string"),
+                               F.lit(" is not a JSON object")))))
 
 
 def log_report(log: DataFrame, tail: int = 10) -> DataFrame:
     """Event count, rounded mean text length and the last ``tail`` events in file order."""
     ev = checked_events(log).withColumn("length", J.field("event", "length", "int"))
-    stats = ev.agg(F.count(F.coalesce(F.col("_ok"), F.lit(1))).alias("total_requests"),
+    stats = ev.agg(F.coalesce(F.sum("_one"), F.lit(0)).cast("long").alias("total_requests"),
                    F.sum("length").alias("s"), F.count("length").alias("n"))
     total = stats.select("total_requests").scalar()
     avg_len = stats.select(F.coalesce(round_mean("s", "n"), F.lit(0.0))).scalar()

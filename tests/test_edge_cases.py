@@ -102,3 +102,24 @@ def test_speech_rate_truncates(spark):
     got = [r[0] for r in spark.createDataFrame([(0.5,), (1.15,), (2.0,)], "s double")
            .select(FM.words_per_minute("s")).collect()]
     assert got == [100, 229, 400]
+
+
+def test_voice_resolution_cases(spark):
+    from voxlake.operators.voices import resolve_voices, voice_catalog
+    voices = spark.createDataFrame([(0, "v.ada", "Ada"), (1, "v.bruno", "Bruno"), (2, None, None),
+                                    (3, "v.empty", "")], "voice_index int, voice_id string, voice_name string")
+    asked = spark.createDataFrame([("male",), ("BRUNO",), ("neutral",), ("",), ("voice2",), ("Female",)],
+                                  "requested_voice string")
+    got = {r["requested_voice"]: (r["voice_index"], r["voice_id"], r["voice_name"], r["gender"])
+           for r in resolve_voices(asked, voice_catalog(voices)).collect()}
+    assert got == {"male": (0, "v.ada", "Ada", "female"), "BRUNO": (1, "v.bruno", "Bruno", "male"),
+                   "neutral": (0, "v.ada", "Ada", "female"), "": (0, "v.ada", "Ada", "female"),
+                   "voice2": (2, "2", "Voice2", "female"), "Female": (0, "v.ada", "Ada", "female")}
+
+
+def test_empty_voice_catalog_is_rejected(spark):
+    from voxlake.operators.voices import resolve_voices, voice_catalog
+    empty = spark.createDataFrame([], "voice_index int, voice_id string, voice_name string")
+    asked = spark.createDataFrame([("female",)], "requested_voice string")
+    with pytest.raises(ValueError):
+        resolve_voices(asked, voice_catalog(empty))

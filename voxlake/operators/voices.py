@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from voxlake.functions import json as J
 
 DEFAULT_VOICE = "female"
-MAX_CATALOG = 100_000  # installed voices are a handful; this bounds the broadcast
 
 
 def voice_catalog(voices: DataFrame) -> DataFrame:
@@ -32,31 +31,41 @@ def requested_voices(requests: DataFrame) -> DataFrame:
     return asked.unionByName(default).distinct()
 
 
-def resolve_voices(requested: DataFrame, catalog: DataFrame,
-                   max_catalog: int = MAX_CATALOG) -> DataFrame:
+def _substrings(c):
+    """All substrings of a string column, including '' (as an array)."""
+    n = F.length(c)
+    starts = F.sequence(F.lit(0), n)
+    return F.array_distinct(F.flatten(F.transform(
+        starts, lambda i: F.transform(F.sequence(i, n), lambda j: F.substring(c, i + 1, j - i)))))
+
+
+FALLBACK_KEY = "\u0000fallback"  # lookup key that only voice 0 carries; no request can hold it
+
+
+def resolve_voices(requested: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each requested value to the lowest-index voice whose gender or name contains it.
 
     Matching ignores case; with no match the voice with index 0 is used, so
-    'male' resolves to voice 0 because 'female' contains it. The catalog is the
-    machine's installed voice list; its size is checked (an empty catalog is an
-    error, and so is one too large to broadcast) and it is broadcast to the
-    distinct requested values, so the containment test never shuffles.
+    'male' resolves to voice 0 because 'female' contains it. Containment is
+    turned into an equality join: every catalog entry is listed under each
+    lower-cased substring of its name and gender (the installed voice list is
+    a handful of short names), and each requested value looks up its own
+    lower-cased text plus a fallback key held only by voice 0. The smallest
+    (is fallback, index) pair wins. An empty catalog fails the job.
     """
-    size = catalog.count()
-    if size == 0:
+    if catalog.limit(1).count() == 0:
         raise ValueError("the voice catalog is empty")
-    if size > max_catalog:
-        raise ValueError(f"the voice catalog has {size} entries, more than {max_catalog}")
-    c = F.broadcast(catalog.select(
-        F.struct("voice_index", "voice_id", "voice_name", "gender").alias("v"),
-        F.lower("gender").alias("g"), F.lower("voice_name").alias("n")))
-    r = F.lower(F.col("requested_voice"))
-    hit = F.col("g").contains(r) | F.coalesce(F.col("n").contains(r), F.lit(False))
-    # Candidates are the matching voices plus voice 0 as the fallback; the
-    # smallest (not a match, index) pair is the first match, else voice 0.
-    cand = requested.join(c, hit | (F.col("v.voice_index") == 0), "left")
-    best = F.min(F.struct((~hit).alias("fallback"), F.col("v").alias("v")))
-    return (cand.groupBy("requested_voice").agg(best.alias("b"))
+    v = F.struct("voice_index", "voice_id", "voice_name", "gender")
+    keys = F.array_union(_substrings(F.lower("voice_name")), _substrings(F.lower("gender")))
+    keys = F.when(F.col("voice_index") == 0, F.array_union(keys, F.array(F.lit(FALLBACK_KEY)))) \
+        .otherwise(keys)
+    index = catalog.select(v.alias("v"), F.explode(keys).alias("key"))
+    lookups = requested.select(
+        "requested_voice",
+        F.inline(F.array(F.struct(F.lower("requested_voice").alias("key"), F.lit(False).alias("fallback")),
+                         F.struct(F.lit(FALLBACK_KEY).alias("key"), F.lit(True).alias("fallback")))))
+    best = F.min(F.struct("fallback", "v"))
+    return (lookups.join(index, "key").groupBy("requested_voice").agg(best.alias("b"))
             .select("requested_voice", "b.v.voice_index", "b.v.voice_id", "b.v.voice_name",
                     "b.v.gender"))
 

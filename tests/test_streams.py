@@ -100,3 +100,21 @@ def test_restart_resumes_without_loss_or_double_counting(spark, data_dir, tmp_pa
     batch = {r["word"]: r["frequency"] for r in P.rows(event_reports.word_frequency(spark, f"{data_dir}/sf0.001"))}
     assert sum(words.values()) >= sum(batch.values())
     assert os.path.isdir(cp)
+
+
+def test_line_rows_match_the_json_file_reader(spark, data_dir, tmp_path):
+    from voxlake.streaming.sources import STREAM_FIELDS, STREAM_TYPES, json_line_rows
+    files = P.rows(spark.read.parquet(f"{data_dir}/sf0.001/event_files.parquet"))
+    folder = tmp_path / "events"
+    folder.mkdir()
+    for i, f in enumerate(files):
+        (folder / f"{i:05d}.json").write_text(f["body"], encoding="utf-8")
+    schema = ", ".join(f"`{n}` {STREAM_TYPES[n]}" for n in STREAM_FIELDS)
+    reader = spark.read.schema(schema).json(str(folder))
+    ours = json_line_rows(spark.createDataFrame(files, EVENT_FILE_SCHEMA), STREAM_FIELDS)
+    cols = ["timestamp", "request_id", "length", "text", "processing_time"]
+
+    def bag(df):
+        return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
+
+    assert bag(ours) == bag(reader)

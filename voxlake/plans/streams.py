@@ -126,12 +126,7 @@ def streaming_analytics(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
     base = run_folder(spark, "streaming_analytics")
     files = event_file_stream(spark, root)
-    started = {
-        "minute_stats": J.minute_stats(files, f"{base}/minute_stats", f"{base}/cp/minute_stats", ONCE),
-        "word_frequency": J.word_frequency(files, f"{base}/word_frequency", f"{base}/cp/word_frequency", ONCE),
-        "length_distribution": J.length_distribution(files, f"{base}/length_distribution",
-                                                     f"{base}/cp/length_distribution", ONCE),
-    }
+    started = J.analytics(files, base, {name: ONCE for name in J.ANALYTICS})
     for q in started.values():
         q.awaitTermination()
     results = {

@@ -61,23 +61,30 @@ def exact_decimal(c) -> Column:
     return _col(c).cast("decimal(27,10)")
 
 
-def decimal_text(scaled, digits: int = 2) -> Column:
-    """Text of scaled/10**digits in shortest form with at least one decimal (75.0, 1.1, 1.12)."""
-    s = _col(scaled).cast("long")
-    whole = F.floor(s / F.lit(10 ** digits)).cast("long")
-    frac = F.lpad((s - whole * (10 ** digits)).cast("string"), digits, "0")
-    frac = F.regexp_replace(frac, "0+$", "")
-    return F.concat(whole.cast("string"), F.lit("."), F.when(frac == "", "0").otherwise(frac))
+def exact_ratio_rounded(n, power: int, digits: int) -> Column:
+    """round_half_even(n / power, digits) for an integer ``n`` and a divisor up to 10**7.
+
+    The division runs on DECIMAL(20,0) / DECIMAL(7,0), which Spark evaluates
+    with 8 fractional digits. For the divisors used here (1024, 1048576 and
+    10**6) that is enough to tell a half exactly: a quotient within 5e-9 of a
+    tie at ``digits`` places must equal the tie, so ``bround`` never sees a
+    false tie and never misses a true one.
+    """
+    d = F.lit(power).cast("decimal(7,0)")
+    return F.bround(_col(n).cast("decimal(20,0)") / d, digits)
+
+
+def _two_decimals(x: Column) -> Column:
+    """Text of a 2-decimal value in shortest form with at least one decimal (75.0, 1.1, 1.12)."""
+    return F.regexp_replace(x.cast("decimal(22,2)").cast("string"), r"(\.\d)0$", "$1")
 
 
 def size_label(n) -> Column:
     """Byte count as '<n> B' below 1 KiB, else KB below 1 MiB, else MB, 2 decimals half-even."""
     b = _col(n).cast("long")
-    kb = decimal_text(half_even_quotient(b, F.lit(KIB), 2))
-    mb = decimal_text(half_even_quotient(b, F.lit(MIB), 2))
     return (F.when(b < KIB, F.concat(b.cast("string"), F.lit(" B")))
-            .when(b < MIB, F.concat(kb, F.lit(" KB")))
-            .when(b.isNotNull(), F.concat(mb, F.lit(" MB"))))
+            .when(b < MIB, F.concat(_two_decimals(exact_ratio_rounded(b, KIB, 2)), F.lit(" KB")))
+            .when(b.isNotNull(), F.concat(_two_decimals(exact_ratio_rounded(b, MIB, 2)), F.lit(" MB"))))
 
 
 def shortest_number(c) -> Column:

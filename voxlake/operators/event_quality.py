@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.functions import json as J
+from voxlake.functions.rows import keep_rows
 from voxlake.functions.time import epoch_seconds, epoch_timestamp, event_time, minute_start, \
     utc_day, whole_seconds, local_text
 from voxlake.sources.event_files import with_verdict
@@ -17,8 +18,8 @@ DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 def corrupt_event_files(files: DataFrame) -> DataFrame:
     """Every event-file row that is not an event, with the first reason that applies."""
     r = with_verdict(files, ("folder", "file_name", "written_at", "body"))
-    return (r.filter(F.col("reason").isNotNull())
-            .select("folder", "file_name", "reason", F.length("body").alias("body_chars"), "written_at"))
+    return (keep_rows(r.select("folder", "file_name", "reason", F.length("body").alias("body_chars"),
+                               "written_at"), F.col("reason").isNotNull()))
 
 
 def duplicate_event_bodies(event_rows: DataFrame) -> DataFrame:

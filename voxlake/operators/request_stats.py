@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voxlake.functions import json as J
 from voxlake.functions import text as X
+from voxlake.functions.rows import keep_rows
 from voxlake.functions.time import minute_start, utc_day
 from voxlake.operators.requests import (VALIDATION_FAILURES, first_deliveries, outcomes,
                                         parse_requests)
@@ -28,7 +29,7 @@ def failure_reasons_daily(requests: DataFrame, results: DataFrame) -> DataFrame:
 
 def requests_without_result(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Valid requests the speech service never reported on."""
-    parsed = parse_requests(first_deliveries(requests)).filter(F.col("validation").isNull())
+    parsed = keep_rows(parse_requests(first_deliveries(requests)), F.col("validation").isNull())
     reported = results.select("request_key").distinct()
     return (parsed.join(reported, "request_key", "left_anti")
             .select("request_key", "received_at", "deliveries",

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from voxlake.functions import json as J
 from voxlake.functions import text as X
-from voxlake.functions.formats import (VALID_EMOTIONS, emotion_suffix, round_mean,
+from voxlake.functions.formats import (VALID_EMOTIONS, emotion_suffix, exact_ratio_rounded,
                                        size_label)
 from voxlake.functions.time import epoch_seconds, local_text
 
@@ -208,7 +208,7 @@ def duration_seconds(start: str = "started_at", end: str = "finished_at") -> Col
 def processing_time(start: str = "started_at", end: str = "finished_at") -> Column:
     """Attempt duration in seconds, rounded half-even to 3 decimals (exact)."""
     micros = F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
-    return round_mean(micros, F.lit(1_000_000), 3)
+    return exact_ratio_rounded(micros, 1_000_000, 3).cast("double")
 
 
 def request_events(requests: DataFrame, results: DataFrame, zone: str = "Asia/Kolkata",

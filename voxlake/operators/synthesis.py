@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxlake.functions.formats import emotion_suffix
+from voxlake.functions.rows import keep_rows
 from voxlake.operators.requests import asset_stem, first_deliveries, parse_requests
 
 SYNTH_INPUT = ["request_key", "spoken_text", "voice", "language", "emotion", "speed", "pitch", "volume"]
@@ -27,7 +28,7 @@ Synthesizer = Callable[..., bytes]
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """Requests that pass validation, with the text decorated for their emotion."""
-    p = parse_requests(first_deliveries(requests)).filter(F.col("validation").isNull())
+    p = keep_rows(parse_requests(first_deliveries(requests)), F.col("validation").isNull())
     return p.select("request_key", F.concat("text", emotion_suffix(F.col("emotion"))).alias("spoken_text"),
                     "voice", "language", "emotion", "speed", "pitch", "volume")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxlake.functions import json as J
+from voxlake.functions.rows import keep_rows
 
 DEFAULT_VOICE = "female"
 
@@ -24,9 +25,9 @@ def requested_voices(requests: DataFrame) -> DataFrame:
     """Distinct string values of the payload field ``voice``, plus the default."""
     v = J.single_json("payload")
     fv = J.field(v, "voice", "variant")
-    asked = (requests.select(F.when(J.json_type(fv) == "string",
-                                    F.try_variant_get(fv, "$", "string")).alias("requested_voice"))
-             .filter(F.col("requested_voice").isNotNull()))
+    asked = keep_rows(requests.select(F.when(J.json_type(fv) == "string",
+                                             F.try_variant_get(fv, "$", "string")).alias("requested_voice")),
+                      F.col("requested_voice").isNotNull())
     default = asked.sparkSession.createDataFrame([(DEFAULT_VOICE,)], "requested_voice string")
     return asked.unionByName(default).distinct()
 

@@ -56,6 +56,19 @@ def round_mean(total, count, digits: int = 2) -> Column:
     return F.when(_col(count) > 0, (q.cast("decimal(38,0)") / F.lit(10 ** digits)).cast("double"))
 
 
+def exact_mean(c) -> Column:
+    """Mean of a double column that does not depend on row order or partitioning.
+
+    The values are summed as exact decimals and the sum is divided once, so
+    every run gives the same double. If a value does not fit DECIMAL(38,12),
+    the plain floating-point average is used instead.
+    """
+    x = _col(c)
+    exact = F.try_divide(F.sum(x.cast("decimal(38,12)")).cast("double"), F.count(x))
+    fits = F.count(x) == F.count(x.try_cast("decimal(38,12)"))
+    return F.when(fits, exact).otherwise(F.avg(x))
+
+
 def exact_decimal(c) -> Column:
     """A double as the exact decimal of its shortest text (1.15 stays 1.15, not 1.1499...)."""
     return _col(c).cast("decimal(27,10)")

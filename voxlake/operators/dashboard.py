@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.functions import text as X
-from voxlake.functions.formats import exact_decimal, round_mean
+from voxlake.functions.formats import exact_decimal, exact_mean, round_mean
 from voxlake.functions.time import epoch_timestamp, utc_day
 
 # Read-time defaults of the dashboard for each breakdown dimension.
@@ -169,7 +169,7 @@ def folder_dashboard(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_requests"),
         F.sum("length").alias("len_sum"), F.count("length").alias("len_n"),
         F.sum(exact_decimal(F.coalesce(F.col("speed"), F.lit(1.0)))).alias("speed_sum"),
-        F.avg("processing_time").alias("avg_processing_time"),
+        exact_mean("processing_time").alias("avg_processing_time"),
         F.count(F.when(F.col("is_legacy"), 1)).alias("legacy_events"),
         F.max("timestamp").alias("newest_timestamp"))
     return g.select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.functions import text as X
+from voxlake.functions.formats import exact_mean
 from voxlake.functions.time import event_time, hour_start
 
 BUCKET_WIDTH = 50
@@ -30,7 +31,7 @@ def minute_stats(events: DataFrame) -> DataFrame:
                  F.avg("length").alias("avg_text_length"),
                  F.max("length").alias("max_text_length"),
                  F.min("length").alias("min_text_length"),
-                 F.avg("processing_time").alias("avg_processing_time_sec"))
+                 exact_mean("processing_time").alias("avg_processing_time_sec"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     "requests_per_minute", "avg_text_length", "max_text_length",
@@ -107,7 +108,7 @@ def language_length_stats(events: DataFrame) -> DataFrame:
                  F.avg("length").alias("avg_length"),
                  F.min("length").alias("min_length"),
                  F.max("length").alias("max_length"),
-                 F.avg("processing_time").alias("avg_processing_time")))
+                 exact_mean("processing_time").alias("avg_processing_time")))
 
 
 def usage_by_hour(events: DataFrame) -> DataFrame:

@@ -97,12 +97,15 @@ def request_volume_by_minute(requests: DataFrame) -> DataFrame:
 
 def synthesis_time_by_length(requests: DataFrame, results: DataFrame, width: int = 50) -> DataFrame:
     o = outcomes(requests, results).filter(F.col("reason") == "ok")
-    dur = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    micros = F.unix_micros("finished_at") - F.unix_micros("started_at")
+    # Durations are whole microseconds, so the sum is exact and the mean is
+    # the same whatever the row order.
     return (o.select((F.length("text") / F.lit(width)).cast("int").alias("length_bucket"),
-                     dur.alias("d"))
+                     micros.alias("us"))
             .groupBy("length_bucket")
-            .agg(F.count(F.lit(1)).alias("requests"), F.avg("d").alias("avg_seconds"),
-                 F.max("d").alias("max_seconds")))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 (F.sum("us").cast("double") / F.count("us") / F.lit(1e6)).alias("avg_seconds"),
+                 (F.max("us") / F.lit(1e6)).alias("max_seconds")))
 
 
 def payload_field_usage(requests: DataFrame) -> DataFrame:

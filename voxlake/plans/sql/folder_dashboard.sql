@@ -9,7 +9,7 @@ f AS (
          sum(TRY_CAST(j->>'$.length' AS INTEGER))::HUGEINT AS len_sum,
          count(TRY_CAST(j->>'$.length' AS INTEGER))::HUGEINT AS len_n,
          (sum(coalesce((j->>'$.speed')::DOUBLE, 1.0)::DECIMAL(18,10)) * 10000000000)::HUGEINT AS speed_sum,
-         avg((j->>'$.processing_time')::DOUBLE) AS avg_processing_time,
+         sum((j->>'$.processing_time')::DOUBLE::DECIMAL(38,12))::DOUBLE / count((j->>'$.processing_time')::DOUBLE) AS avg_processing_time,
          count(*) FILTER (WHERE json_exists(j, '$.service')) AS legacy_events,
          max((j->>'$.timestamp')::DOUBLE) AS newest_timestamp
   FROM ev GROUP BY folder),

@@ -8,5 +8,5 @@ SELECT coalesce(j->>'$.language_selected', 'en') AS language, count(*) AS events
        avg(TRY_CAST(j->>'$.length' AS INTEGER)) AS avg_length,
        min(TRY_CAST(j->>'$.length' AS INTEGER)) AS min_length,
        max(TRY_CAST(j->>'$.length' AS INTEGER)) AS max_length,
-       avg((j->>'$.processing_time')::DOUBLE) AS avg_processing_time
+       sum((j->>'$.processing_time')::DOUBLE::DECIMAL(38,12))::DOUBLE / count((j->>'$.processing_time')::DOUBLE) AS avg_processing_time
 FROM ev GROUP BY 1

@@ -1,5 +1,5 @@
 WITH {request_outcomes}
 SELECT (length(text) // 50)::INTEGER AS length_bucket, count(*) AS requests,
-       avg((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS avg_seconds,
-       max((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) AS max_seconds
+       sum(epoch_us(finished_at) - epoch_us(started_at))::DOUBLE / count(*) / 1e6 AS avg_seconds,
+       max(epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS max_seconds
 FROM outcomes WHERE reason = 'ok' GROUP BY 1

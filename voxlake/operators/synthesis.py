@@ -77,8 +77,11 @@ def synthesize_batch(requests: DataFrame, make_synthesizer: Callable[[], Synthes
     """
     spark = requests.sparkSession
     if partitions is None:
-        partitions = max(spark.sparkContext.defaultParallelism,
-                         int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        try:
+            partitions = max(partitions, spark.sparkContext.defaultParallelism)
+        except Exception:  # sessions without a SparkContext (Spark Connect)
+            pass
     schema = ("request_key long, audio binary, size_bytes long, started_at timestamp, "
               "finished_at timestamp, elapsed_seconds double, error string, extension string")
     raw = requests.select(*SYNTH_INPUT).repartition(partitions, "request_key").mapInPandas(

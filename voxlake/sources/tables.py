@@ -24,11 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
     it is (no shuffle); a small table stored as one row group would otherwise
     put all of its parsing on a single task.
     """
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the plan as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

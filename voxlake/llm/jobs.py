@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxlake.llm import mixing, near_duplicates, packing, personal_data, quality_classifier, quality_rules
+from voxlake.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    passages,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    search,
+)
 from voxlake.sources.tables import table_path
 
 #: Share of tokens each language should have in a training run.
@@ -69,3 +78,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("quality").alias("good")).orderBy(F.xxhash64("doc_id")).limit(quality_classifier.SAMPLE)
     scores = quality_classifier.score(docs, docs.join(F.broadcast(chosen), "doc_id").select("text", "good"))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of fifty words or more that documents share, with its place in each."""
+    return passages.repeated_passages(_table(spark, root, "documents"))
+
+
+def similar_by_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the text of every hundredth document."""
+    docs = _table(spark, root, "documents")
+    return search.search(docs, docs.filter("doc_id % 100 = 0"))

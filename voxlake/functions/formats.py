@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 KIB = 1024
 MIB = 1024 * 1024
 
+# Sums of values up to this size fit exact decimals for any number of rows.
+EXACT_UP_TO = 1e9
+
 # Emoji that the dashboard shows for each emotion.
 EMOTION_EMOJI = {"happy": "😊", "sad": "😢", "angry": "😠", "calm": "😌"}
 
@@ -59,19 +62,35 @@ def round_mean(total, count, digits: int = 2) -> Column:
 def exact_mean(c) -> Column:
     """Mean of a double column that does not depend on row order or partitioning.
 
-    The values are summed as exact decimals and the sum is divided once, so
-    every run gives the same double. If a value does not fit DECIMAL(38,12),
-    the plain floating-point average is used instead.
+    Values up to ``EXACT_UP_TO`` are summed as exact decimals and larger ones as
+    doubles, and the two sums are added and divided once. Without larger values
+    every run gives the same double.
     """
     x = _col(c)
-    exact = F.try_divide(F.sum(x.cast("decimal(38,12)")).cast("double"), F.count(x))
-    fits = F.count(x) == F.count(x.try_cast("decimal(38,12)"))
-    return F.when(fits, exact).otherwise(F.avg(x))
+    small = F.sum(F.when(F.abs(x) <= EXACT_UP_TO, x).cast("decimal(38,12)")).cast("double")
+    return F.try_divide(F.coalesce(small, F.lit(0.0)) + F.coalesce(F.sum(large_part(x)), F.lit(0.0)), F.count(x))
 
 
 def exact_decimal(c) -> Column:
-    """A double as the exact decimal of its shortest text (1.15 stays 1.15, not 1.1499...)."""
-    return _col(c).cast("decimal(27,10)")
+    """A double as the exact decimal of its shortest text (1.15 stays 1.15, not 1.1499...).
+
+    NULL for values beyond ``EXACT_UP_TO``, which :func:`large_part` holds.
+    """
+    x = _col(c)
+    return F.when(F.abs(x) <= EXACT_UP_TO, x).cast("decimal(27,10)")
+
+
+def large_part(c) -> Column:
+    """The values that are too large for exact decimal sums, as doubles; NULL for the others."""
+    x = _col(c)
+    return F.when(F.abs(x) > EXACT_UP_TO, x)
+
+
+def round_split_mean(exact, large, count, digits: int = 2) -> Column:
+    """Rounded mean from a sum of exact decimals and a sum of large doubles (NULL if there are none)."""
+    whole = F.coalesce(_col(exact).cast("double"), F.lit(0.0)) + _col(large)
+    return F.when(_col(large).isNull(), round_mean(exact, count, digits)).otherwise(
+        F.round(F.try_divide(whole, _col(count)), digits))
 
 
 def exact_ratio_rounded(n, power: int, digits: int) -> Column:

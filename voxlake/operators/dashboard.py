@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.functions import text as X
-from voxlake.functions.formats import exact_decimal, exact_mean, round_mean
+from voxlake.functions.formats import exact_decimal, exact_mean, large_part, round_mean, round_split_mean
 from voxlake.functions.time import epoch_timestamp, utc_day
 
 # Read-time defaults of the dashboard for each breakdown dimension.
@@ -75,7 +75,9 @@ def dashboard_parts(events: DataFrame, recent: int = 10) -> tuple[DataFrame, Dat
         F.sum(total_only(F.col("length"))).cast("long").alias("len_sum"),
         F.count(total_only(F.col("length"))).alias("len_n"),
         F.sum(total_only(exact_decimal(F.coalesce(F.col("speed"), F.lit(1.0))))).alias("speed_sum"),
-        F.sum(total_only(exact_decimal(F.coalesce(F.col("pitch"), F.lit(1.0))))).alias("pitch_sum"))
+        F.sum(total_only(large_part("speed"))).alias("speed_large"),
+        F.sum(total_only(exact_decimal(F.coalesce(F.col("pitch"), F.lit(1.0))))).alias("pitch_sum"),
+        F.sum(total_only(large_part("pitch"))).alias("pitch_large"))
     top = events.select("timestamp", "request_id").orderBy(*newest_order()).limit(recent)
     return counts, top
 
@@ -88,7 +90,9 @@ def merge_parts(a: tuple[DataFrame, DataFrame], b: tuple[DataFrame, DataFrame],
         F.sum("len_sum").cast("long").alias("len_sum"),
         F.sum("len_n").cast("long").alias("len_n"),
         F.sum("speed_sum").cast("decimal(38,10)").alias("speed_sum"),
-        F.sum("pitch_sum").cast("decimal(38,10)").alias("pitch_sum"))
+        F.sum("speed_large").alias("speed_large"),
+        F.sum("pitch_sum").cast("decimal(38,10)").alias("pitch_sum"),
+        F.sum("pitch_large").alias("pitch_large"))
     top = a[1].unionByName(b[1]).orderBy(*newest_order()).limit(recent)
     return counts, top
 
@@ -114,12 +118,13 @@ def report_from_parts(counts: DataFrame, top: DataFrame) -> DataFrame:
     agg = counts.agg(
         F.coalesce(total("events"), F.lit(0)).cast("long").alias("total_requests"),
         total("len_sum").alias("len_sum"), total("len_n").alias("len_n"),
-        total("speed_sum").alias("speed_sum"), total("pitch_sum").alias("pitch_sum"), *maps)
+        total("speed_sum").alias("speed_sum"), total("pitch_sum").alias("pitch_sum"),
+        total("speed_large").alias("speed_large"), total("pitch_large").alias("pitch_large"), *maps)
     return agg.select(
         "total_requests",
         F.coalesce(round_mean("len_sum", "len_n"), F.lit(0.0)).alias("avg_text_length"),
-        round_mean("speed_sum", "total_requests").alias("avg_speed"),
-        round_mean("pitch_sum", "total_requests").alias("avg_pitch"),
+        round_split_mean("speed_sum", "speed_large", "total_requests").alias("avg_speed"),
+        round_split_mean("pitch_sum", "pitch_large", "total_requests").alias("avg_pitch"),
         *[f"{d}_breakdown" for d in BREAKDOWN_DEFAULTS],
         F.coalesce(ids, F.array().cast("array<string>")).alias("recent_request_ids"))
 
@@ -169,13 +174,14 @@ def folder_dashboard(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_requests"),
         F.sum("length").alias("len_sum"), F.count("length").alias("len_n"),
         F.sum(exact_decimal(F.coalesce(F.col("speed"), F.lit(1.0)))).alias("speed_sum"),
+        F.sum(large_part("speed")).alias("speed_large"),
         exact_mean("processing_time").alias("avg_processing_time"),
         F.count(F.when(F.col("is_legacy"), 1)).alias("legacy_events"),
         F.max("timestamp").alias("newest_timestamp"))
     return g.select(
         "folder", "total_requests",
         F.coalesce(round_mean("len_sum", "len_n"), F.lit(0.0)).alias("avg_text_length"),
-        round_mean("speed_sum", "total_requests").alias("avg_speed"),
+        round_split_mean("speed_sum", "speed_large", "total_requests").alias("avg_speed"),
         "avg_processing_time", "legacy_events", "newest_timestamp")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from voxlake.functions.formats import emotion_suffix
 from voxlake.functions.rows import keep_rows
 from voxlake.operators.requests import asset_stem, first_deliveries, parse_requests
+from voxlake.session import path_exists
 
 SYNTH_INPUT = ["request_key", "spoken_text", "voice", "language", "emotion", "speed", "pitch", "volume"]
 ROWS_PER_BATCH = 32  # audio rows are large; keep Arrow batches small
@@ -92,17 +93,29 @@ def synthesize_batch(requests: DataFrame, make_synthesizer: Callable[[], Synthes
                       "audio", "size_bytes", "started_at", "finished_at", "elapsed_seconds", "error")
 
 
-def store_audio_assets(clips: DataFrame, out: str, min_bytes: int = 100) -> DataFrame:
-    """Store each produced clip once under its asset name, replacing a previous store.
+STORE_SCHEMA = "request_key long, asset_name string, size_bytes long, content binary, shard int"
+
+
+def store_audio_assets(clips: DataFrame, out: str, min_bytes: int = 100, shards: int = 256) -> DataFrame:
+    """Add each produced clip to the store at ``out``, once per request.
 
     Clips at or below ``min_bytes`` fail the size gate and are not stored. The
-    store is a table of (asset_name, size_bytes, content) partitioned by the
-    first two hex digits of the stem, so lookups by name read one partition.
-    Returns the stored names and sizes.
+    request key identifies a clip, since asset names are short hashes that two
+    requests can share. Clips stored earlier stay, so a rerun adds nothing. The
+    store is partitioned by ``shard``, a hash of the asset name, so a look-up by
+    name reads one partition. Returns the names and sizes of the whole store.
     """
+    spark = clips.sparkSession
     ok = clips.filter(F.col("audio").isNotNull() & (F.length("audio") > min_bytes))
-    assets = (ok.groupBy("asset_name").agg(F.first("audio").alias("content"))
-              .select("asset_name", F.length("content").cast("long").alias("size_bytes"), "content",
-                      F.substring("asset_name", 5, 2).alias("shard")))
-    assets.write.mode("overwrite").partitionBy("shard").parquet(out)
-    return clips.sparkSession.read.parquet(out).select("asset_name", "size_bytes")
+    assets = ok.select("request_key", "asset_name", F.length("audio").cast("long").alias("size_bytes"),
+                       F.col("audio").alias("content"), asset_shard("asset_name", shards).alias("shard"))
+    if path_exists(spark, out):
+        stored = spark.read.schema(STORE_SCHEMA).parquet(out)
+        assets = assets.join(stored.select("request_key"), "request_key", "left_anti")
+    assets.repartition("shard").write.mode("append").partitionBy("shard").parquet(out)
+    return spark.read.schema(STORE_SCHEMA).parquet(out).select("asset_name", "size_bytes")
+
+
+def asset_shard(name, shards: int = 256):
+    """The store partition that holds an asset name."""
+    return F.pmod(F.xxhash64(name), F.lit(shards)).cast("int")

@@ -9,9 +9,10 @@ from voxlake.sources.tables import read_table
 
 
 def utc(spark: SparkSession) -> SparkSession:
-    """Pin the session clock to UTC; local-time rendering and date parts rely on it."""
+    """Prepare the session: its clock is UTC, and of repeated keys in a JSON object the last one counts."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

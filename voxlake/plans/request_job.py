@@ -5,7 +5,7 @@ into three outputs under ``out``:
 
   outcomes/  one row per request_key, merged into the newest snapshot (upsert)
   events/    the event of every ok request as JSON lines, NULL fields kept,
-             partitioned by UTC event date and replaced per date
+             partitioned by UTC event date; events logged earlier stay
   audio/     optionally, audio from a caller-supplied synthesizer, stored once
              under each request's deterministic asset name
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from voxlake.functions.time import utc_day
 from voxlake.operators import requests as RQ
 from voxlake.operators.synthesis import store_audio_assets, synthesize_batch, valid_requests
-from voxlake.sources.writers import read_latest, upsert, write_json_events
+from voxlake.sources.writers import add_json_events, read_latest, upsert
 
 
 def process_requests(spark: SparkSession, requests: DataFrame, results: DataFrame, out: str,
@@ -34,7 +34,7 @@ def process_requests(spark: SparkSession, requests: DataFrame, results: DataFram
     events = RQ.request_events(requests, results, zone)
     dated = events.withColumn("event_date", utc_day(F.timestamp_micros(
         (F.col("timestamp") * 1_000_000).cast("long"))))
-    write_json_events(dated, f"{out}/events", "event_date")
+    add_json_events(spark, dated, f"{out}/events", "event_date")
     paths = {"outcomes": f"{out}/outcomes", "events": f"{out}/events"}
     if make_synthesizer is not None:
         ok = outcomes.filter(F.col("reason") == "ok").select("request_key")

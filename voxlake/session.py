@@ -50,7 +50,6 @@ def shared_root(spark: SparkSession) -> str:
                 raise RuntimeError("spark.checkpoint.dir must name a shared folder")
             root = tempfile.mkdtemp(prefix="voxlake-")
             sc.setCheckpointDir(root)
-            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -72,4 +71,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "shared_root", "run_folder", "local_path", "path_exists"]
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a single file, in any file system Spark can read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and not fs.getFileStatus(hpath).isDirectory()
+
+
+__all__ = ["is_file", "build_session", "shared_root", "run_folder", "local_path", "path_exists"]

@@ -27,6 +27,16 @@ def write_json_events(events: DataFrame, path: str, partition_col: str | None =
     w.json(path)
 
 
+def add_json_events(spark: SparkSession, events: DataFrame, path: str, partition_col: str) -> None:
+    """Append the events whose ``request_id`` the folder does not hold yet, so a rerun adds nothing."""
+    if path_exists(spark, path):
+        dates = events.select(partition_col).distinct()
+        held = spark.read.schema(f"request_id string, {partition_col} date").json(path)
+        known = held.join(dates, partition_col, "left_semi").select("request_id")
+        events = events.join(known, "request_id", "left_anti")
+    events.write.mode("append").option("ignoreNullFields", "false").partitionBy(partition_col).json(path)
+
+
 def list_versions(spark: SparkSession, path: str, prefix: str = SNAPSHOT_PREFIX) -> list[int]:
     """Numbers of the complete ``<prefix><n>`` folders under ``path``, ascending."""
     if not path_exists(spark, path):
@@ -72,4 +82,4 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: list[str],
     return version
 
 
-__all__ = ["write_json_events", "read_latest", "upsert"]
+__all__ = ["add_json_events", "write_json_events", "read_latest", "upsert"]

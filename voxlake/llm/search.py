@@ -18,7 +18,7 @@ from voxlake.llm.text_arrays import small_batches, split_words, word_hashes
 
 K1, B = 1.2, 0.75
 #: Documents a shard holds on average, and documents in a block.
-SHARD = 20_000
+SHARD = 12_000
 BLOCK = 64
 
 
@@ -41,12 +41,15 @@ def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 class BlockIndex:
     """The inverted index of one shard."""
 
-    def __init__(self, ids: list, owner: np.ndarray, terms: np.ndarray, counts: np.ndarray,
-                 lengths: np.ndarray, mean_length: float):
+    def __init__(self, ids: list, parts: list[tuple[np.ndarray, ...]], mean_length: float):
+        """``parts`` hold owners in rising order, terms, counts and lengths; the list is emptied to free memory."""
         self.ids = np.array(ids, np.int64)
-        order = np.lexsort((owner, terms))
-        self.owner = owner[order].astype(np.int32)
+        owner, terms, counts, lengths = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
+        order = np.argsort(terms, kind="stable")
+        self.owner = owner[order]
         terms, counts = terms[order], counts[order]
+        del owner, order
         norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
         self.value = (counts * (K1 + 1) / (counts + norm[self.owner])).astype(np.float32)
         block = self.owner // BLOCK
@@ -143,12 +146,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 if batch.column("kind")[0].as_py() == 0:
                     for piece in small_batches([batch]):
                         owner, terms, counts, lengths = _postings(piece.column("text"))
-                        parts.append((owner + len(ids), terms, counts.astype(np.int32), lengths))
+                        parts.append(((owner + len(ids)).astype(np.int32), terms, counts.astype(np.int32), lengths))
                         ids.extend(piece.column("doc_id").to_pylist())
                     continue
                 if index is None and parts:
-                    index = BlockIndex(ids, *(np.concatenate(x) for x in zip(*parts)), mean_length)
-                    parts = []
+                    index = BlockIndex(ids, parts, mean_length)
                 if index is None or not len(index.terms):
                     continue
                 for query, terms, weights in zip(*(batch.column(c) for c in ("doc_id", "terms", "weights"))):

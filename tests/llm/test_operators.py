@@ -185,6 +185,23 @@ def test_passages_that_repeat_are_found(docs, empty):
     assert {5, 6, 7, 8} <= set(by_doc) and not {0, 1, 2, 3, 4, 11, 15, None} & set(by_doc)
 
 
+def test_equal_passages_are_found_where_near_matches_fail(spark):
+    refrain = prose(30, 50)
+    texts = [
+        # The second half differs too much for the texts to match as a whole.
+        prose(60, 51) + " " + changed(prose(90, 52), range(3, 90, 7)) + " " + prose(40, 53),
+        prose(60, 51) + " " + prose(90, 52) + " " + prose(45, 54),
+        # Both repeat one refrain, each at another place and another number of times.
+        prose(40, 55) + f" {refrain}" * 9, f"{refrain} " * 4 + prose(300, 56), prose(200, 57),
+    ]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == {0, 1, 2, 3}
+    words = [t.split() for t in texts]
+    covered = {d: {w for r in found if r["doc_id"] == d for w in range(r["start"], r["start"] + r["words"])} for d in range(4)}
+    assert set(range(60)) <= covered[0] & covered[1]
+    assert set(range(40, len(words[2]))) <= covered[2] and set(range(120)) <= covered[3]
+
+
 def test_search_equals_scoring_every_document(spark, docs, empty, monkeypatch):
     assert search.search(empty, docs).count() == 0 and search.search(docs, empty).count() == 0
     monkeypatch.setattr(search, "BLOCK", 4)

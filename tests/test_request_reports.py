@@ -1,5 +1,6 @@
 """Request, audio and log jobs compared with plain-Python versions of their rules."""
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -7,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests import plain as P
+from voxlake.operators import assets, request_stats
 from voxlake.plans import asset_reports as A
 from voxlake.plans import log_reports as L
 from voxlake.plans import request_reports as R
@@ -301,3 +303,68 @@ def test_voice_usage_by_language(spark, root, tables, want_outcomes):
     got = {(r["language"], r["requested_voice"]): (r["voice_index"], r["requests"])
            for r in P.rows(R.voice_usage_by_language(spark, root))}
     assert got == {k: (resolve(k[1]), n) for k, n in want.items()}
+
+
+def most_at_once(attempts):
+    """Peak, first moment of the peak, starts and busy seconds of each hour, by trying every start."""
+    hour = dt.timedelta(hours=1)
+    hours = defaultdict(list)
+    for start, end in attempts:
+        at = start.replace(minute=0, second=0, microsecond=0)
+        while at < end:
+            hours[at].append((start, end))
+            at += hour
+    out = {}
+    for at, runs in hours.items():
+        moments = sorted({max(at, s) for s, _ in runs})
+        counts = [sum(s <= m < e for s, e in runs) for m in moments]
+        busy = sum(((min(e, at + hour) - max(s, at)) / dt.timedelta(microseconds=1) for s, e in runs))
+        out[at] = (max(counts), moments[counts.index(max(counts))], sum(s >= at for s, _ in runs), busy / 1e6)
+    return out
+
+
+def test_synthesis_concurrency(spark, root, tables):
+    single = {(r["request_key"], r["attempt"]): r for r in tables["synth_results"]}.values()
+    runs = [(r["started_at"], r["finished_at"]) for r in single
+            if r["started_at"] and r["finished_at"] and r["finished_at"] > r["started_at"]]
+    got = {r["hour"]: (r["peak_running"], r["peak_at"], r["started"], r["busy_seconds"])
+           for r in P.rows(R.synthesis_concurrency(spark, root))}
+    assert got == most_at_once(runs)
+
+
+def test_long_and_touching_attempts_run_at_once_as_counted_by_hand(spark):
+    def at(minute, micros=0):
+        return dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute, microseconds=micros)
+
+    runs = [(at(5), at(190)), (at(10), at(20)), (at(20), at(30)), (at(20, 3), at(20, 9)), (at(20, 5), at(60)),
+            (at(60), at(61)), (at(60), at(120))]
+    rows = [(k, 1, s, e) for k, (s, e) in enumerate(runs)] + [(0, 1, *runs[0]), (90, 1, at(1), None), (91, 1, at(9), at(9))]
+    table = spark.createDataFrame(rows, "request_key long, attempt int, started_at timestamp, finished_at timestamp")
+    got = {r["hour"]: (r["peak_running"], r["peak_at"], r["started"], r["busy_seconds"])
+           for r in P.rows(request_stats.synthesis_concurrency(table))}
+    assert got == most_at_once(runs)
+    assert got[at(0)][:2] == (4, at(20, 5)) and got[at(60)][:2] == (3, at(60)) and got[at(180)] == (1, at(180), 0, 600.0)
+
+
+def test_overwritten_audio(spark, root, tables):
+    drawn = defaultdict(dict)
+    for r, o in P.events(tables["event_files"]):
+        name, key, time = P.string(o.get("filename")), P.string(o.get("request_id")), P.ts_of(o)
+        if "service" not in o and None not in (name, key, time):
+            own = drawn[r["folder"], name]
+            own[key] = min(time, own.get(key, time))
+    want = set()
+    for place, own in drawn.items():
+        order = sorted((t, k) for k, t in own.items())
+        want |= {(*place, k, t, after[1], after[0], order[-1][1]) for (t, k), after in zip(order, order[1:])}
+    assert sorted(map(tuple, A.overwritten_audio(spark, root).collect())) == sorted(want)
+
+
+def test_audio_replaced_twice_plays_the_last_event(spark):
+    # Invented events: three draw one name, one of them logged twice; the older layout and other folders do not count.
+    drawn = [("a", "k1", 5.0, ""), ("a", "k2", 7.0, ""), ("a", "k2", 6.0, ""), ("a", "k3", 6.0, ""), ("b", "k4", 9.0, ""),
+             ("a", "k5", 9.0, ', "service": null')]
+    bodies = [(f, f'{{"filename": "x.wav", "request_id": "{k}", "timestamp": {t}{more}}}') for f, k, t, more in drawn]
+    table = spark.createDataFrame(bodies, "folder string, body string").selectExpr("folder", "parse_json(body) as event")
+    assert sorted(map(tuple, assets.overwritten_audio(table).collect())) == [
+        ("a", "x.wav", "k1", 5.0, "k2", 6.0, "k3"), ("a", "x.wav", "k2", 6.0, "k3", 6.0, "k3")]

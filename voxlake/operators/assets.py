@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxlake.functions import json as J
 from voxlake.functions.formats import mime_type, size_label
 from voxlake.functions.time import utc_day
 from voxlake.operators.requests import MIN_AUDIO_BYTES
@@ -97,3 +98,25 @@ def asset_reconciliation(events: DataFrame, audio: DataFrame) -> DataFrame:
                     "audio_bytes",
                     F.when((e > 0) & (a > 0), "ok").when(e > 0, "missing_audio")
                     .otherwise("orphan_audio").alias("status"))
+
+
+def overwritten_audio(event_rows: DataFrame) -> DataFrame:
+    """Events whose stored audio a later event of the same folder replaced under the same file name.
+
+    ``event_rows`` has ``folder`` and the body as VARIANT ``event``. The older
+    layout, which has a ``service`` field, never replaces files. Copies of an
+    event count once, at their earliest time.
+    """
+    named = event_rows.select(
+        "folder", J.has_field("event", "service").alias("older"), J.field("event", "timestamp", "double").alias("timestamp"),
+        *[J.field("event", f, "string").alias(f) for f in ("filename", "request_id")]).filter(
+        "not older and filename is not null and request_id is not null and timestamp is not null")
+    single = named.groupBy("folder", "filename", "request_id").agg(F.min("timestamp").alias("timestamp"))
+    whole = Window.partitionBy("folder", "filename")
+    order = whole.orderBy("timestamp", "request_id")
+    event = F.struct("timestamp", "request_id")
+    return single.withColumns({
+        "next": F.lead(event).over(order), "last": F.max(event).over(whole),
+    }).filter("next is not null").select(
+        "folder", "filename", "request_id", "timestamp", F.col("next.request_id").alias("replaced_by"),
+        F.col("next.timestamp").alias("replaced_at"), F.col("last.request_id").alias("now_plays"))

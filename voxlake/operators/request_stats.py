@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxlake.functions import json as J
 from voxlake.functions import text as X
 from voxlake.functions.rows import keep_rows
-from voxlake.functions.time import minute_start, utc_day
+from voxlake.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, minute_start, utc_day
 from voxlake.operators.requests import (VALIDATION_FAILURES, first_deliveries, outcomes,
                                         parse_requests)
 
@@ -145,3 +145,43 @@ def hourly_error_rate(results: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("finished_at").isNull(), 1)).alias("unfinished_attempts"),
                  F.count_distinct("request_key").alias("requests"))
             .withColumn("failure_share", F.col("failed_attempts") / F.col("attempts")))
+
+
+def synthesis_concurrency(results: DataFrame) -> DataFrame:
+    """Per UTC hour: the most attempts running at once, when that was first so, starts and busy time.
+
+    An attempt runs from its start up to, but not including, its end, and counts
+    in every hour it touches. Unfinished attempts and those that end no later
+    than they start are left out. Running totals are taken per second first, so
+    no window holds more than the instants of one second or the seconds of one hour.
+    """
+    def floored(at, micros):
+        return at - F.pmod(at, F.lit(micros))
+
+    runs = distinct_attempts(results).filter("finished_at > started_at").select(
+        F.unix_micros("started_at").alias("start"), F.unix_micros("finished_at").alias("end"))
+    pieces = runs.select("start", "end", F.explode(F.sequence(
+        floored(F.col("start"), MICROS_PER_HOUR), floored(F.col("end") - 1, MICROS_PER_HOUR),
+        F.lit(MICROS_PER_HOUR))).alias("hour")).select(
+        "hour", F.greatest("start", "hour").alias("begin"), (F.col("start") >= F.col("hour")).cast("long").alias("started"),
+        F.least("end", F.col("hour") + MICROS_PER_HOUR).alias("end"))
+    none = F.lit(0).cast("long")
+    changes = pieces.select("hour", F.inline(F.array(
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("change"), F.col("started"),
+                 (F.col("end") - F.col("begin")).alias("busy")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), none.alias("started"), none.alias("busy")))))
+    instants = changes.groupBy("hour", "at").agg(
+        F.sum("change").alias("change"), F.sum("started").alias("started"), F.sum("busy").alias("busy")).withColumn(
+        "second", floored(F.col("at"), MICROS_PER_SECOND))
+    earlier = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = instants.groupBy("hour", "second").agg(F.sum("change").alias("change")).select(
+        "hour", "second", F.coalesce(F.sum("change").over(earlier), none).alias("before"))
+    so_far = Window.partitionBy("hour", "second").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = instants.join(seconds, ["hour", "second"]).withColumn(
+        "running", F.col("before") + F.sum("change").over(so_far))
+    return running.groupBy("hour").agg(
+        F.max(F.struct("running", (-F.col("at")).alias("sooner"))).alias("peak"),
+        F.sum("started").alias("started"), F.sum("busy").alias("busy")).select(
+        F.timestamp_micros("hour").alias("hour"), F.col("peak.running").alias("peak_running"),
+        F.timestamp_micros(-F.col("peak.sooner")).alias("peak_at"), "started",
+        (F.col("busy") / MICROS_PER_SECOND).alias("busy_seconds"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxlake.operators import assets as AS
 from voxlake.plans.common import utc
+from voxlake.sources.event_files import event_variants
 from voxlake.sources.tables import read_table
 
 
@@ -39,3 +40,9 @@ def top_downloaded_files(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
     return AS.top_downloaded_files(read_table(spark, root, "downloads"),
                                    read_table(spark, root, "audio_files"), 10)
+
+
+def overwritten_audio(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose download now plays a later event's speech, because both drew one file name."""
+    utc(spark)
+    return AS.overwritten_audio(event_variants(read_table(spark, root, "event_files"), keep=("folder",)))

@@ -115,3 +115,9 @@ def voice_usage_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Successful requests per language and the installed voice that speaks them."""
     catalog = V.voice_catalog(read_table(spark, root, "system_voices"))
     return V.voice_usage_by_language(RQ.synthesize_requests(*_inputs(spark, root)), catalog)
+
+
+def synthesis_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """The most speech-service attempts running at once in every hour, for sizing workers."""
+    utc(spark)
+    return RS.synthesis_concurrency(read_table(spark, root, "synth_results"))

@@ -202,6 +202,17 @@ def test_equal_passages_are_found_where_near_matches_fail(spark):
     assert set(range(40, len(words[2]))) <= covered[2] and set(range(120)) <= covered[3]
 
 
+def test_equal_passages_are_found_although_shorter_texts_share_their_words(spark):
+    passage = prose(50, 60).split()
+    # Short texts hold every five-word run of the passage, and none of them the passage.
+    short = [" ".join(passage[k:k + 9]) + " " + prose(45, 700 + 50 * n + k) for k in range(0, 46, 5) for n in range(8)]
+    texts = [*short, prose(100, 61) + " " + " ".join(passage) + " " + prose(100, 62),
+             prose(150, 63) + " " + " ".join(passage) + " " + prose(90, 64)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["start"], r["words"], r["source_id"]) for r in passages.repeated_passages(table).collect()}
+    assert found == {(80, 100, 50, 80), (81, 150, 50, 80)}
+
+
 def test_search_equals_scoring_every_document(spark, docs, empty, monkeypatch):
     assert search.search(empty, docs).count() == 0 and search.search(docs, empty).count() == 0
     monkeypatch.setattr(search, "BLOCK", 4)

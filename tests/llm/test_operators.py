@@ -213,6 +213,21 @@ def test_equal_passages_are_found_although_shorter_texts_share_their_words(spark
     assert found == {(80, 100, 50, 80), (81, 150, 50, 80)}
 
 
+def test_copies_of_very_long_texts_share_all_of_it(spark):
+    size = (1 << 20) + 500
+    text = " ".join(map(str, range(size)))
+    table = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    found = {tuple(r) for r in passages.repeated_passages(table).collect()}
+    assert found == {(1, 0, size, 1), (2, 0, size, 1)}
+
+
+def test_codes_sort_texts_by_length():
+    sizes = np.array([0, 1, 2, 3, 4, 62, 63, 64, 1000, (1 << 20) - 2, (1 << 20) - 1, 1 << 20, (1 << 20) + 1])
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    codes = passages._codes(np.arange(offsets[-1], dtype=np.uint64), offsets)
+    assert (np.diff(codes) > 0).all() and codes[0] >= 0
+
+
 def test_search_equals_scoring_every_document(spark, docs, empty, monkeypatch):
     assert search.search(empty, docs).count() == 0 and search.search(docs, empty).count() == 0
     monkeypatch.setattr(search, "BLOCK", 4)

@@ -309,6 +309,17 @@ def test_audit_names_exactly_the_damaged_records(spark):
     assert fixity.audit(one, one).count() == 0 and fixity.audit(one.limit(0), one.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    one, two, three = prose(200, 80), prose(200, 81), prose(200, 82)
+    rows = [(1, one), (1, two), (1, one), (1, changed(one, [20])), (2, three), (3, changed(three, [20])), (3, prose(200, 83)),
+            (None, three), (None, prose(200, 84)), (None, prose(200, 84)), (4, ""), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each(spark, table, "").collect())
+    near = [kept.pop((1, text), 0) for text in (one, changed(one, [20]))]
+    assert sum(near) == 1 and sum(kept.pop((4, text), 0) for text in ("", None)) == 1
+    assert kept == {(1, two): 1, (2, three): 1, (3, prose(200, 83)): 1, (None, prose(200, 84)): 2}
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_clean_documents(spark, data_dir, data):
     root = f"{data_dir}/{data}"

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from voxlake.llm.components import components
 from voxlake.llm.text_arrays import MIX, mixed, shingles, small_batches, split_words, word_hashes
@@ -47,6 +48,13 @@ def _contents(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mixed(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+@F.arrow_udf(LongType())
+def content_of(texts: pa.Array) -> pa.Array:
+    """The content each text is an instance of; null without words."""
+    codes, offsets, vocabulary = split_words(texts)
+    return pa.array(_contents(word_hashes(vocabulary)[codes], offsets), mask=np.diff(offsets) == 0)
+
+
 def _signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """MinHash values of each document, which must all have shingles."""
     factors = np.random.default_rng(7).integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -198,6 +206,15 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     its smallest ``doc_id`` (null where no member has one). Only the columns
     ``doc_id`` and ``text`` are read.
     """
+    return classified(docs, threshold).select("doc_id", "class_id", "links")
+
+
+def classified(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``duplicate_classes`` with two more columns, which also tell rows of the same ``doc_id`` apart.
+
+    ``content`` is what ``content_of`` gives for the text, and ``label`` a number
+    for the class; both are null for texts without words.
+    """
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
 
@@ -241,7 +258,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
         "content", "keeper", F.coalesce("label", "content").alias("label"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     names = named.groupBy("label").agg(F.min("keeper").alias("class_id"))
-    result = named.join(names, "label").select("content", "class_id", "links")
+    result = named.join(names, "label").select("content", "label", "class_id", "links")
     return sketches.select("doc_id", "content").join(result, "content", "left").select(
         "doc_id", F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("links"))
+        F.coalesce("links", F.lit(0)).alias("links"), "content", "label")

@@ -297,6 +297,17 @@ def test_url_lists_apply_as_of_the_fetch(spark):
     assert url_lists.judge(captures, entries.limit(0)).filter("listed is not null").count() == 0
 
 
+def test_listed_paths_keep_their_case_and_can_be_deep(spark):
+    day, deep = dt.datetime(2025, 1, 1), "/".join("abcdefghijkl")
+    entries = spark.createDataFrame([(f"Deep.example/{deep}", day, "block"), ("Case.example/Docs/", day, "block")],
+                                    "address string, listed_at timestamp, action string")
+    urls = [f"http://deep.example/{deep}/m", f"http://deep.example/{deep[:-2]}", "http://case.example/Docs/x",
+            "http://case.example/docs/x"]
+    captures = spark.createDataFrame([(u, day) for u in urls], "url string, fetched_at timestamp")
+    found = {r["url"] for r in url_lists.judge(captures, entries).filter("listed is not null").collect()}
+    assert found == {urls[0], urls[2]}
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     rows = [(a, k * 70_000, f"record {a} {k}") for a in ("w1", "w2", "w3") for k in range(900)]
     other = [r for r in rows if r != rows[7]]

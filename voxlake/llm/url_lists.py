@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Path segments below the host that a list entry can name at most.
-DEPTH = 8
-
 
 def host_of(url: Column) -> Column:
     """The host in lower case, without user, port or final dot; empty where there is none."""
@@ -23,14 +20,23 @@ def host_of(url: Column) -> Column:
     return F.regexp_replace(host, r"\.$", "")
 
 
-def addresses(url: Column) -> Column:
-    """What an entry can call a URL, most general first: parent domains, the host, then its path prefixes."""
+def entry_address(address: Column) -> Column:
+    """A listed address as ``addresses`` writes it: the host in lower case, the path as it is, no empty segments."""
+    parts = F.array_remove(F.split(address, "/"), "")
+    return F.array_join(F.concat(F.array(F.lower(F.get(parts, F.lit(0)))), F.slice(parts, 2, F.size(parts))), "/")
+
+
+def addresses(url: Column, depth: int) -> Column:
+    """What an entry can call a URL, most general first: parent domains, the host, then its path prefixes.
+
+    Prefixes have up to ``depth`` segments.
+    """
     host = host_of(url)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.least(F.lit(2), F.size(labels)), F.size(labels)),
                           lambda n: F.array_join(F.slice(labels, -n, n), "."))
     path = F.regexp_extract(url, r"^[^:]*://[^/?#]*([^?#]*)", 1)
-    parts = F.slice(F.array_remove(F.split(path, "/"), ""), 1, DEPTH)
+    parts = F.slice(F.array_remove(F.split(path, "/"), ""), 1, depth)
     prefixes = F.when(F.size(parts) > 0, F.transform(
         F.sequence(F.lit(1), F.size(parts)), lambda n: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, n), "/"))))
     return F.when(host == "", F.array().cast("array<string>")).otherwise(
@@ -45,9 +51,9 @@ def histories(entries: DataFrame) -> DataFrame:
     """
     strength = F.when(F.col("action") == "block", 2).when(F.col("action") == "allow", 1).when(
         F.col("action") == "none", 0)
-    dated = entries.select(F.lower("address").alias("address"), F.col("listed_at").alias("since"),
+    dated = entries.select(entry_address(F.col("address")).alias("address"), F.col("listed_at").alias("since"),
                            strength.alias("strength")).filter(
-        "address is not null and since is not null and strength is not null")
+        "address != '' and since is not null and strength is not null")
     single = dated.groupBy("address", "since").agg(F.max("strength").alias("strength"))
     lists = single.groupBy("address").agg(F.sort_array(F.collect_list(F.struct("since", "strength"))).alias("log"))
     return lists.select("address", F.transform("log", lambda e, k: F.struct(
@@ -65,8 +71,10 @@ def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
     names = [c for c in captures.columns if c != "listed"]
     rows = captures.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
                            F.struct("url", "fetched_at").alias("what"))
+    # No prefix longer than the longest listed path can meet an entry.
+    depth = entries.agg(F.max(F.size(F.split(entry_address(F.col("address")), "/")) - 1)).first()[0] or 0
     visits = rows.select("what").distinct().select(
-        "what", F.posexplode(addresses(F.col("what.url"))).alias("rank", "address"))
+        "what", F.posexplode(addresses(F.col("what.url"), max(0, depth))).alias("rank", "address"))
     # One history per address: a capture meets at most one row for each of its addresses.
     met = visits.join(histories(entries), "address").withColumn("span", F.get(F.filter(
         "spans", lambda s: (s["since"] <= F.col("what.fetched_at")) & (

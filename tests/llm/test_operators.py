@@ -276,6 +276,14 @@ def test_mixture_meets_its_targets(spark, empty):
     assert mixing.fit_mixture(empty, table, {"a": 1.0, "b": 1.0})[1].count() == 0
 
 
+def test_scarce_domains_meet_their_targets(spark):
+    members = spark.createDataFrame([(997, [1.0, 0.0]), (3, [0.0, 1.0])], "tokens long, domains array<double>").coalesce(1)
+    wanted = np.array([997.0, 997.0])
+    steps, gap = mixing.fit(members, wanted, 1.0, 0.0)
+    rates, _ = mixing._rates(np.eye(2), steps, 0.0)
+    assert rates * [997, 3] == pytest.approx(wanted, rel=mixing.TOLERANCE) and gap <= mixing.TOLERANCE
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     entries = spark.createDataFrame([

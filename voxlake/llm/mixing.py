@@ -27,7 +27,8 @@ from voxlake.session import run_folder
 #: Labelled texts the classifier learns from at most; those with the smallest hashes are taken.
 SAMPLE = 2000
 BINS = 2048
-STEPS = 60
+#: The fit also ends when no domain that misses its target came 1 % closer to it in so many steps.
+PATIENCE = 60
 #: The fit ends when every domain total is within this share of its target.
 TOLERANCE = 0.002
 
@@ -105,6 +106,8 @@ class Mixture(NamedTuple):
     weights: np.ndarray
     steps: list[tuple[np.ndarray, float]]
     least: float
+    #: The largest share by which the tokens of a domain still miss their target.
+    gap: float
 
 
 def _rates(chances: np.ndarray, steps: list[tuple[np.ndarray, float]], least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -117,12 +120,16 @@ def _rates(chances: np.ndarray, steps: list[tuple[np.ndarray, float]], least: fl
     return rates, ahead
 
 
-def fit(members: DataFrame, wanted: np.ndarray, size: float, least: float) -> list[tuple[np.ndarray, float]]:
-    """Accelerated projected-gradient steps for the least-squares fit of domain totals to ``wanted`` tokens."""
+def fit(members: DataFrame, wanted: np.ndarray, size: float, least: float) -> tuple[list[tuple[np.ndarray, float]], float]:
+    """Accelerated projected-gradient steps for the least-squares fit of domain totals to ``wanted`` tokens.
+
+    Also returns the largest share by which a total still misses its target.
+    """
     n = len(wanted)
     steps: list[tuple[np.ndarray, float]] = []
+    gaps: list[np.ndarray] = []
     pace = 1.0
-    for _ in range(STEPS):
+    while True:
         def totals(batches, done=tuple(steps)):
             sums = np.zeros(2 * n)
             for batch in batches:
@@ -136,12 +143,17 @@ def fit(members: DataFrame, wanted: np.ndarray, size: float, least: float) -> li
         found = np.zeros(2 * n)
         for row in rows:
             found[row["k"]] = row["t"]
-        if (np.abs(found[:n] - wanted) <= TOLERANCE * wanted).all():
+        gaps.append(np.abs(found[:n] - wanted) / wanted)
+        if (gaps[-1] <= TOLERANCE).all():
             break
+        if len(gaps) > PATIENCE:
+            before, lately = np.min(gaps[:-PATIENCE], axis=0), np.min(gaps[-PATIENCE:], axis=0)
+            if not ((before > TOLERANCE) & (lately < 0.99 * before)).any():
+                break
         following = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
         steps.append(((found[n:] - wanted) / wanted / size, (pace - 1) / following))
         pace = following
-    return steps
+    return steps, float(gaps[-1].max())
 
 
 def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0,
@@ -165,12 +177,12 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     sums = members.agg(*[F.sum(F.col("tokens") * c) for c in chance],
                        *[F.sum(F.col("tokens") * a * b) for a in chance for b in chance]).first()
     have = np.array([x or 0 for x in sums[:n]], float)
-    steps: list[tuple[np.ndarray, float]] = []
+    steps, gap = [], 1.0
     if have.sum() > 0:
         share = np.array([targets[d] for d in domains]) / sum(targets.values())
         wanted = share * (total or (have / share).max())
         curve = np.array(sums[n:], float).reshape(n, n) / np.sqrt(np.outer(wanted, wanted))
-        steps = fit(members.select("tokens", "domains"), wanted, float(np.linalg.eigvalsh(curve)[-1]), least)
+        steps, gap = fit(members.select("tokens", "domains"), wanted, float(np.linalg.eigvalsh(curve)[-1]), least)
 
     def rated(batches):
         for batch in batches:
@@ -180,7 +192,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     kind = docs.schema["doc_id"].dataType.simpleString()
     rates = members.mapInArrow(rated, f"doc_id {kind}, tokens long, domains array<double>, rate double")
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), "domains")
-    return Mixture(domains, weights, steps, least), rates.withColumn("domains", named)
+    return Mixture(domains, weights, steps, least, gap), rates.withColumn("domains", named)
 
 
 def repeat_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:

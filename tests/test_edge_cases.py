@@ -1,5 +1,7 @@
 """Edge cases built by hand: empty inputs, failing inputs, rounding ties and formats."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,12 @@ def test_previous_line_crosses_chunks(spark):
     assert sorted(got, key=lambda x: x[0]) == [(5, None), (250_000, 5)]
 
 
+def test_chunks_are_ordered_by_number_alone(spark):
+    lines = EL.previous_kept_line(EL.kept_lines(_log(spark, ["{}", "{}"])))
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    assert re.findall(r"lag\((\w+)#\d+L?, -1, null\) windowspecdefinition\(_chunk#\d+L? ASC", plan) == ["_chunk"]
+
+
 @pytest.mark.parametrize("n,label", [(1023, "1023 B"), (1024, "1.0 KB"), (1152, "1.12 KB"),
                                      (76800, "75.0 KB"), (1048575, "1024.0 KB"), (1048576, "1.0 MB"),
                                      (1049600, "1.0 MB"), (0, "0 B")])

@@ -53,15 +53,17 @@ def previous_kept_line(lines: DataFrame, chunk: int = CHUNK_LINES) -> DataFrame:
 
     Lines are ordered in chunks of ``chunk`` line numbers: the predecessor is
     found inside the chunk, and for a chunk's first line it is the last line of
-    the nearest earlier non-empty chunk. No task ever sorts the whole log.
+    the nearest earlier non-empty chunk. No task ever sorts the whole log, and
+    the one that orders the chunks sees only their numbers.
     """
     d = lines.withColumn("_chunk", F.floor(F.col("line_no") / chunk))
     w = Window.partitionBy("_chunk").orderBy("line_no")
     d = (d.withColumn("previous_line_no", F.lag("line_no").over(w))
          .withColumn("previous_line", F.lag("line").over(w)))
     ends = d.groupBy("_chunk").agg(F.max(F.struct("line_no", "line")).alias("_last"))
-    ends = ends.withColumn("_before", F.lag("_last").over(Window.orderBy("_chunk")))
-    j = d.join(ends.select("_chunk", "_before"), "_chunk", "left")
+    order = d.select("_chunk").distinct().withColumn("_earlier", F.lag("_chunk").over(Window.orderBy("_chunk")))
+    before = order.join(ends.select(F.col("_chunk").alias("_earlier"), F.col("_last").alias("_before")), "_earlier")
+    j = d.join(before.select("_chunk", "_before"), "_chunk", "left")
     first = F.col("previous_line_no").isNull()
     return j.select(
         "line_no", "line", "event",

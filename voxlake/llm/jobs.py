@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxlake.llm import (
+    importance,
     mixing,
     near_duplicates,
+    neighbours,
     packing,
     passages,
     personal_data,
@@ -48,8 +50,7 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and a checksum of the strict spans, and all spans."""
     found = personal_data.find(_table(spark, root, "documents").select("doc_id", "text"))
     strict, added = F.col("personal.strict"), F.col("personal.added")
-    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(personal_data.KINDS)]
+    counts = [personal_data.count_of(strict, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(personal_data.span_list(strict).cast("binary"), 256).alias("base_sha256"),
         personal_data.span_list(F.sort_array(F.concat(strict, added))).alias("spans"))
@@ -89,3 +90,15 @@ def similar_by_terms(spark: SparkSession, root: str) -> DataFrame:
     """The ten best BM25 matches among all documents for the text of every hundredth document."""
     docs = _table(spark, root, "documents")
     return search.search(docs, docs.filter("doc_id % 100 = 0"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest embeddings found for every twentieth one."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def drawn_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its place in a draw of a quarter of all documents."""
+    drawn = importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), keep=["doc_id"])
+    return drawn.select("doc_id", *[f"importance.{c}" for c in ("n_features", "weight", "score", "rank")])

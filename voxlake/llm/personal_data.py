@@ -225,6 +225,11 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
         bare(F.filter("loose", lambda s: _accepted(s, weights))).alias("added")).alias("personal"))
 
 
+def count_of(spans: Column, kind: str) -> Column:
+    """The number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def span_list(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

@@ -11,7 +11,7 @@ from voxlake.operators import synthesis as SY
 from voxlake.plans import ingest, request_job
 from voxlake.plans import request_reports as R
 from voxlake.sources.event_files import read_event_folder
-from voxlake.sources.writers import read_latest, upsert
+from voxlake.sources.run_store import RunStore
 
 
 def test_load_events_counts_and_quarantine(spark, root, tables, tmp_path):
@@ -72,32 +72,74 @@ def test_read_event_folder_round_trip(spark, tmp_path):
     assert read_event_folder(spark, str(tmp_path / "missing")).count() == 0
 
 
-def test_upsert_replaces_by_key_and_replays(spark, tmp_path):
-    path = str(tmp_path / "t")
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
-    b = spark.createDataFrame([(2, "z"), (3, "w")], "k long, v string")
-    upsert(spark, a, path, ["k"])
-    v = upsert(spark, b, path, ["k"])
-    upsert(spark, b, path, ["k"], version=v)
-    got = sorted(map(tuple, read_latest(spark, path).collect()))
-    assert got == [(1, "x"), (2, "z"), (3, "w")]
-
-
-def test_process_requests_rerun_changes_nothing(spark, root, tmp_path):
-    reqs = spark.read.parquet(f"{root}/speech_requests.parquet")
-    res = spark.read.parquet(f"{root}/synth_results.parquet")
-    out = str(tmp_path / "job")
-    request_job.process_requests(spark, reqs, res, out)
-    first = sorted(map(tuple, request_job.current_outcomes(spark, out).collect()), key=str)
-    ev1 = sorted(map(tuple, spark.read.json(f"{out}/events").collect()), key=str)
-    request_job.process_requests(spark, reqs, res, out)
-    assert sorted(map(tuple, request_job.current_outcomes(spark, out).collect()), key=str) == first
-    assert sorted(map(tuple, spark.read.json(f"{out}/events").collect()), key=str) == ev1
-    ok = R.synthesize_requests(spark, root).filter("reason = 'ok'").count()
-    assert len(ev1) == ok
-    line = next(open(os.path.join(d, f)).readline() for d, _, fs in os.walk(f"{out}/events")
-                for f in fs if f.endswith(".json") and os.path.getsize(os.path.join(d, f)) > 0)
-    assert set(json.loads(line)) >= {"timestamp", "datetime", "request_id", "speed", "volume"}
+def day_totals(spark, out):
+    return sorted(map(tuple, request_job.daily_totals(spark, out).collect()))
+
+
+def test_request_batches_add_up_and_repeat_nothing(spark, root, tmp_path):
+    requests = spark.read.parquet(f"{root}/speech_requests.parquet")
+    results = spark.read.parquet(f"{root}/synth_results.parquet")
+    daily, whole = str(tmp_path / "daily"), str(tmp_path / "whole")
+    request_job.process_days(spark, requests, results, daily, runs=4)
+    request_job.process_batch(spark, requests, results, whole)
+    assert day_totals(spark, daily) == day_totals(spark, whole)
+    files = {f for _, _, names in os.walk(daily) for f in names if f == "_COMPLETE"}
+    request_job.process_days(spark, requests, results, daily, runs=2)
+    assert day_totals(spark, daily) == day_totals(spark, whole)
+    assert files == {f for _, _, names in os.walk(daily) for f in names if f == "_COMPLETE"}
+    first = {}
+    for r in P.rows(requests):
+        first[r["request_key"]] = min(first.get(r["request_key"], r["received_at"]), r["received_at"])
+    outcomes = {r["request_key"]: r for r in P.rows(request_job.stored(spark, daily, "outcomes"))}
+    assert {k: r["received_at"] for k, r in outcomes.items()} == first
+    ok = {k for k, r in outcomes.items() if r["reason"] == "ok"}
+    for table in ("events", "audio"):
+        assert sorted(r["request_key"] for r in P.rows(request_job.stored(spark, daily, table))) == sorted(ok)
+    days = {}
+    for key, at in first.items():
+        days.setdefault(at.date(), []).append(key)
+    assert day_totals(spark, daily) == sorted(
+        (day, len(keys), *[len(ok & set(keys))] * 3, sum(outcomes[k]["audio_bytes"] for k in ok & set(keys)))
+        for day, keys in days.items())
+
+
+def one_request(spark, text, at):
+    rows = [(7, at, "1.1.1.1", "x", json.dumps({"text": text}))]
+    frame = spark.createDataFrame(rows, "request_key long, received_at string, client_ip string, user_agent string, payload string")
+    return frame.withColumn("received_at", F.to_timestamp("received_at"))
+
+
+def test_resent_and_late_requests(spark, tmp_path):
+    results = spark.sql("SELECT 7L request_key, 1 attempt, timestamp'2026-03-01 10:00:00' started_at, "
+                        "timestamp'2026-03-01 10:00:01' finished_at, 5000L audio_bytes, CAST(NULL AS string) error")
+    out = str(tmp_path / "out")
+
+    def texts():
+        return [(r["request_key"], r["text"]) for table in ("outcomes", "events") for r in P.rows(request_job.stored(spark, out, table))]
+
+    assert request_job.process_batch(spark, one_request(spark, "first", "2026-03-02 10:00:00.000001"), results, out) == 1
+    assert request_job.process_batch(spark, one_request(spark, "second", "2026-03-03 10:00:00"), results, out) == 0
+    assert texts() == [(7, "first")] * 2
+    # A delivery found later, but made earlier, takes the place of the stored one.
+    assert request_job.process_batch(spark, one_request(spark, "earlier", "2026-03-01 10:00:00.000002"), results, out) == 1
+    assert texts() == [(7, "earlier")] * 2
+    assert [r[1:5] for r in day_totals(spark, out)] == [(1, 1, 1, 1)]
+
+
+def test_unfinished_run_does_not_count(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path / "store"))
+    store.begin().write("t", spark.range(3))
+    assert store.read("t", "id long").count() == 0
+    run = store.begin()
+    run.write("t", spark.range(2))
+    run.commit()
+    assert [r.run for r in store.read("t", "id long").collect()] == [2, 2]
+
+
+def test_events_are_json_with_all_fields(spark, root):
+    events = R.request_events(spark, root)
+    line = json.loads(spark.read.text(events.inputFiles()).first()[0])
+    assert set(line) == {*events.columns, "received_at"}
 
 
 def _double():

@@ -56,10 +56,9 @@ def test_batches_of_one_day_add_up(spark, tmp_path):
     out = str(tmp_path / "job")
     # These two keys share an asset name.
     for key in (58510, 111171, 58510):
-        request_job.process_requests(spark, *batch(key), out, make_synthesizer=lambda: lambda *a, **k: b"x" * 500)
-    assert request_job.current_outcomes(spark, out).count() == 2
-    assert spark.read.json(f"{out}/events").count() == 2
-    assert spark.read.parquet(f"{out}/audio").count() == 2
+        request_job.process_batch(spark, *batch(key), out, make_synthesizer=lambda: lambda *a, **k: b"x" * 500)
+    for table in ("outcomes", "events", "audio", "clips"):
+        assert request_job.stored(spark, out, table).count() == 2
 
 
 def test_small_clips_are_not_stored(spark, tmp_path):

@@ -184,7 +184,11 @@ def outcomes_for_first(first: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def synthesize_requests(requests: DataFrame, results: DataFrame) -> DataFrame:
     """The outcome table: settings, spoken text, audio size and URL only for ok requests."""
-    o = outcomes(requests, results)
+    return published_outcomes(outcomes(requests, results))
+
+
+def published_outcomes(o: DataFrame) -> DataFrame:
+    """What clients see of ``outcomes``."""
     ok = F.col("reason") == "ok"
 
     def only_ok(c):
@@ -215,9 +219,15 @@ def request_events(requests: DataFrame, results: DataFrame, zone: str = "Asia/Ko
                    voice_provider: str = "Google TTS (gTTS)") -> DataFrame:
     """The 16-field event the service logs for each ok request (undecorated text)."""
     o = outcomes(requests, results).filter(F.col("reason") == "ok")
+    return logged_events(o, zone, voice_provider).drop("received_at")
+
+
+def logged_events(successes: DataFrame, zone: str = "Asia/Kolkata",
+                  voice_provider: str = "Google TTS (gTTS)") -> DataFrame:
+    """The events of ok ``outcomes``, with the time each request was received."""
     ts = epoch_seconds("finished_at")
-    return o.select(
-        "request_key", ts.alias("timestamp"),
+    return successes.select(
+        "request_key", "received_at", ts.alias("timestamp"),
         local_text(F.col("finished_at"), zone, "yyyy-MM-dd HH:mm:ss").alias("datetime"),
         request_id(F.col("request_key")).alias("request_id"),
         "text", X.code_points("text").alias("length"),

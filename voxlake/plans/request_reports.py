@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voxlake.operators import request_stats as RS
 from voxlake.operators import requests as RQ
 from voxlake.operators import voices as V
+from voxlake.plans import request_job
 from voxlake.plans.common import utc
+from voxlake.session import run_folder
 from voxlake.sources.tables import read_table
 
 
@@ -17,13 +19,27 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def synthesize_requests(spark: SparkSession, root: str) -> DataFrame:
-    """One outcome per request key: status, reason, effective settings, audio size and URL."""
-    return RQ.synthesize_requests(*_inputs(spark, root))
+    """One outcome per request key: status, reason, effective settings, audio size and URL.
+
+    Outcomes, events and audio names go to lasting tables, from which the result is read.
+    """
+    out = run_folder(spark, "synthesize_requests")
+    request_job.process_batch(spark, *_inputs(spark, root), out)
+    return RQ.published_outcomes(request_job.stored(spark, out, "outcomes"))
 
 
 def request_events(spark: SparkSession, root: str) -> DataFrame:
     """The event record the service logs for every successful request."""
-    return RQ.request_events(*_inputs(spark, root))
+    out = run_folder(spark, "request_events")
+    request_job.process_batch(spark, *_inputs(spark, root), out)
+    return request_job.stored(spark, out, "events").drop("received_at")
+
+
+def process_request_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Daily outcomes, events and audio in the lasting tables that batches of requests were added to, day by day."""
+    out = run_folder(spark, "process_request_batches")
+    request_job.process_days(spark, *_inputs(spark, root), out)
+    return request_job.daily_totals(spark, out)
 
 
 def build_legacy_events(spark: SparkSession, root: str) -> DataFrame:

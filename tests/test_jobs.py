@@ -66,9 +66,8 @@ def test_read_event_folder_round_trip(spark, tmp_path):
     (folder / ("7" * 32 + ".json")).write_text("")
     files = read_event_folder(spark, str(tmp_path / "srv"))
     reasons = {r["file_name"][:1]: P.rejection(r) for r in P.rows(files)}
-    # Spark's file sources skip zero-byte files, so file 7 has no row.
-    assert reasons == {"1": None, "2": None, "3": "unparseable", "4": "not_object", "5": "name", "6": "empty"}
-    assert all(r["folder"].endswith("srv/web-0/events") for r in P.rows(files))
+    assert reasons == {"1": None, "2": None, "3": "unparseable", "4": "not_object", "5": "name", "6": "empty", "7": "empty"}
+    assert all(r["folder"] == "web-0/events" for r in P.rows(files))
     assert read_event_folder(spark, str(tmp_path / "missing")).count() == 0
 
 

@@ -1,6 +1,5 @@
 """Streaming jobs: results equal the batch rules, and a restart neither loses nor repeats files."""
 
-import os
 from collections import Counter, defaultdict
 
 from tests import plain as P
@@ -8,7 +7,7 @@ from voxlake.operators.requests import first_deliveries
 from voxlake.plans import event_reports, ingest, request_reports, streams
 from voxlake.sources.event_files import EVENT_FILE_SCHEMA
 from voxlake.streaming import jobs as J
-from voxlake.streaming.sinks import read_changelog, read_latest_batch
+from voxlake.streaming.sinks import overwrite_batch, read_appended, read_changelog, read_latest_batch
 
 
 def test_stream_minute_stats_and_counts(spark, root, tables):
@@ -97,9 +96,35 @@ def test_restart_resumes_without_loss_or_double_counting(spark, data_dir, tmp_pa
     rows = [r for r in P.stream_rows(P.rows(files)) if P.num(r.get("timestamp")) is not None]
     assert got == dict(Counter(P.minute_of(P.num(o["timestamp"])) for o in rows))
     words = {r["word"]: r["frequency"] for r in P.rows(read_latest_batch(spark, out + "_w"))}
-    batch = {r["word"]: r["frequency"] for r in P.rows(event_reports.word_frequency(spark, f"{data_dir}/sf0.001"))}
-    assert sum(words.values()) >= sum(batch.values())
-    assert os.path.isdir(cp)
+    texts = [P.string(r.get("text")) or "" for r in P.stream_rows(P.rows(files))]
+    assert words == Counter(w for t in texts for w in t.lower().split(" ") if P.WORD.match(w))
+
+
+def test_registered_streams_go_on_where_they_stopped(spark, data_dir, tmp_path):
+    files = spark.read.parquet(f"{data_dir}/sf0.001/event_files.parquet")
+    early, late = files.randomSplit([0.5, 0.5], seed=3)
+    for part in (early, late, None):
+        if part is not None:
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/event_files.parquet")
+        report = {r["query"]: r["batches"] for r in P.rows(streams.streaming_analytics(spark, str(tmp_path)))}
+        counts = P.rows(streams.stream_minute_counts(spark, str(tmp_path)))
+        words = P.rows(streams.stream_word_frequency(spark, str(tmp_path)))
+        assert set(report) == set(J.ANALYTICS)
+    rows = list(P.stream_rows(P.rows(files)))
+    assert {r["window_start"]: r["count"] for r in counts} == Counter(
+        P.minute_of(P.num(o["timestamp"])) for o in rows if P.num(o.get("timestamp")) is not None)
+    assert sum(r["frequency"] for r in words) == sum(
+        bool(P.WORD.match(w)) for o in rows for w in (P.string(o.get("text")) or "").lower().split(" "))
+
+
+def test_watermarked_minutes_are_final(spark, tmp_path):
+    # Made-up events for the test: the last one is far too late for its minute.
+    base = 1772359200
+    for number, seconds in enumerate(([5, 65, 70], [3000], [3001], [10])):
+        rows = [(f"{number}{s}.json", "f", None, f'{{"timestamp": {base + s}, "length": 3, "processing_time": 1.5}}') for s in seconds]
+        spark.createDataFrame(rows, EVENT_FILE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/event_files.parquet")
+        got = P.rows(streams.stream_minute_stats_watermarked(spark, str(tmp_path)))
+    assert sorted(r["requests_per_minute"] for r in got) == [1, 2]
 
 
 def test_line_rows_match_the_json_file_reader(spark, data_dir, tmp_path):
@@ -118,3 +143,13 @@ def test_line_rows_match_the_json_file_reader(spark, data_dir, tmp_path):
         return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
     assert bag(ours) == bag(reader)
+
+
+def test_readers_skip_unfinished_batches(spark, tmp_path):
+    write = overwrite_batch(str(tmp_path))
+    for number in range(3):
+        write(spark.createDataFrame([("k", number)], "key string, n int"), number)
+    (tmp_path / "batch_id=2" / "_SUCCESS").unlink()
+    assert P.rows(read_latest_batch(spark, str(tmp_path))) == [{"key": "k", "n": 1}]
+    assert P.rows(read_changelog(spark, str(tmp_path), ["key"])) == [{"key": "k", "n": 1}]
+    assert read_appended(spark, str(tmp_path)).count() == 2

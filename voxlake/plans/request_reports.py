@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from voxlake.operators import event_match as M
 from voxlake.operators import request_stats as RS
 from voxlake.operators import requests as RQ
 from voxlake.operators import voices as V
 from voxlake.plans import request_job
 from voxlake.plans.common import utc
 from voxlake.session import run_folder
-from voxlake.sources.tables import read_table
+from voxlake.sources.event_files import EVENT_FILE_SCHEMA, events
+from voxlake.sources.tables import read_table, spread, table_path
+
+LOG = logging.getLogger(__name__)
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -137,3 +143,18 @@ def synthesis_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """The most speech-service attempts running at once in every hour, for sizing workers."""
     utc(spark)
     return RS.synthesis_concurrency(read_table(spark, root, "synth_results"))
+
+
+def event_request_match(spark: SparkSession, root: str) -> DataFrame:
+    """Logged events joined back to successful requests, with those on either side that have no partner."""
+    base = run_folder(spark, "event_request_match")
+    files = spread(spark.read.schema(EVENT_FILE_SCHEMA).parquet(table_path(root, "request_event_files")))
+    sides = {"requests": M.request_side(RQ.outcomes(*_inputs(spark, root)).filter("reason = 'ok'")),
+             "events": M.event_side(events(files, ["text", "processing_time", "timestamp"], keep=("folder", "file_name")))}
+    for name, side in sides.items():  # each is used three times
+        side.write.parquet(f"{base}/{name}")
+    asked, logged = (spark.read.parquet(f"{base}/{name}") for name in sides)
+    M.matches(asked, logged).write.parquet(f"{base}/pairs")
+    result = M.with_unmatched(spark.read.parquet(f"{base}/pairs"), asked, logged)
+    LOG.info("Requests and events matched: %s", M.match_counts(result).first().asDict())
+    return result

@@ -1,21 +1,24 @@
 """Streaming jobs run over the tables of a data root until all present input is processed.
 
-Each function starts its stream with an ``availableNow`` trigger in a fresh
-folder under the shared checkpoint root, waits for it to finish and returns
-what the sink holds, which is the stream's result over all rows so far. The
-long-running form is the corresponding function in ``voxlake.streaming.jobs``
-with its default processing-time trigger.
+Each function starts its stream with an ``availableNow`` trigger, waits for it to
+finish and returns what the sink holds, which is the stream's result over all rows
+so far. A stream has the same folder under the shared checkpoint root every time it
+runs over a table, so that it goes on where it stopped. The long-running form is
+the corresponding function in ``voxlake.streaming.jobs`` with its default
+processing-time trigger.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxlake.operators.requests import latest_attempts
 from voxlake.plans.common import utc
-from voxlake.session import run_folder
-from voxlake.sources.tables import read_table
+from voxlake.session import file_stamp, run_folder, shared_root
+from voxlake.sources.tables import read_table, table_path
 from voxlake.streaming import jobs as J
 from voxlake.streaming.sinks import read_appended, read_changelog, read_latest_batch
 from voxlake.streaming.sources import event_file_stream, request_stream
@@ -23,8 +26,14 @@ from voxlake.streaming.sources import event_file_stream, request_stream
 ONCE = {"availableNow": True}
 
 
-def _run(spark: SparkSession, name: str, start) -> str:
-    base = run_folder(spark, name)
+def _folder(spark: SparkSession, root: str, table: str, name: str) -> str:
+    """The lasting folder of a stream over a table; a table in one file is another table once that file is replaced."""
+    source = f"{table_path(root, table)}|{file_stamp(spark, table_path(root, table))}"
+    return f"{shared_root(spark)}/voxlake/streams/{name}/{hashlib.sha256(source.encode()).hexdigest()[:32]}"
+
+
+def _run(spark: SparkSession, root: str, name: str, start) -> str:
+    base = _folder(spark, root, "event_files", name)
     q = start(f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return f"{base}/out"
@@ -34,7 +43,7 @@ def stream_minute_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute statistics over the event folders read as a stream (update mode)."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_minute_stats", lambda o, c: J.minute_stats(files, o, c, ONCE))
+    out = _run(spark, root, "stream_minute_stats", lambda o, c: J.minute_stats(files, o, c, ONCE))
     return read_changelog(spark, out, ["window_start"])
 
 
@@ -42,7 +51,7 @@ def stream_minute_stats_watermarked(spark: SparkSession, root: str) -> DataFrame
     """Per-minute statistics finalised after a ten-minute lateness bound (append mode)."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_minute_stats_watermarked",
+    out = _run(spark, root, "stream_minute_stats_watermarked",
                lambda o, c: J.minute_stats_watermarked(files, o, c, trigger=ONCE))
     return read_appended(spark, out)
 
@@ -51,7 +60,7 @@ def stream_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events per minute over the event folders read as a stream (complete mode)."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_minute_counts", lambda o, c: J.minute_counts(files, o, c, ONCE))
+    out = _run(spark, root, "stream_minute_counts", lambda o, c: J.minute_counts(files, o, c, ONCE))
     return read_latest_batch(spark, out)
 
 
@@ -59,7 +68,7 @@ def stream_word_frequency(spark: SparkSession, root: str) -> DataFrame:
     """All-time word counts over the event folders read as a stream (complete mode)."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_word_frequency", lambda o, c: J.word_frequency(files, o, c, ONCE))
+    out = _run(spark, root, "stream_word_frequency", lambda o, c: J.word_frequency(files, o, c, ONCE))
     return read_latest_batch(spark, out)
 
 
@@ -67,7 +76,7 @@ def stream_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """All-time length histogram over the event folders read as a stream, in bucket order."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_length_distribution",
+    out = _run(spark, root, "stream_length_distribution",
                lambda o, c: J.length_distribution(files, o, c, ONCE))
     return read_latest_batch(spark, out).orderBy(F.asc_nulls_first("length_bucket"))
 
@@ -76,7 +85,7 @@ def stream_requests_per_folder(spark: SparkSession, root: str) -> DataFrame:
     """Per-folder events per minute over valid event files read as a stream."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_requests_per_folder",
+    out = _run(spark, root, "stream_requests_per_folder",
                lambda o, c: J.requests_per_folder(files, o, c, ONCE))
     return read_changelog(spark, out, ["folder", "window_start"])
 
@@ -85,7 +94,7 @@ def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard report kept current from the event folders read as a stream."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_dashboard", lambda o, c: J.dashboard(files, o, c, trigger=ONCE))
+    out = _run(spark, root, "stream_dashboard", lambda o, c: J.dashboard(files, o, c, trigger=ONCE))
     return read_latest_batch(spark, f"{out}/report")
 
 
@@ -98,17 +107,17 @@ def stream_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Event files copied into the typed events table as they arrive (bad files quarantined)."""
     utc(spark)
     files = event_file_stream(spark, root)
-    out = _run(spark, "stream_event_ingest", lambda o, c: J.event_ingest(files, o, c, ONCE))
+    out = _run(spark, root, "stream_event_ingest", lambda o, c: J.event_ingest(files, o, c, ONCE))
     return read_appended(spark, out).filter(F.col("status") == "event").select(*INGEST_COLUMNS)
 
 
 def stream_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute request outcomes by reason, from requests read as a stream."""
     utc(spark)
-    base = run_folder(spark, "stream_outcome_counts")
-    read_table(spark, root, "synth_results").transform(latest_attempts) \
-        .write.mode("overwrite").parquet(f"{base}/attempts")
-    attempts = spark.read.parquet(f"{base}/attempts")
+    base = _folder(spark, root, "speech_requests", "stream_outcome_counts")
+    reported = run_folder(spark, "latest_attempts")
+    read_table(spark, root, "synth_results").transform(latest_attempts).write.parquet(reported)
+    attempts = spark.read.parquet(reported)
     reqs = request_stream(spark, root)
     q = J.outcome_counts(reqs, attempts, f"{base}/out", f"{base}/checkpoint", ONCE)
     q.awaitTermination()
@@ -124,7 +133,7 @@ def streaming_analytics(spark: SparkSession, root: str) -> DataFrame:
     the micro-batches run and the rows of its latest result.
     """
     utc(spark)
-    base = run_folder(spark, "streaming_analytics")
+    base = _folder(spark, root, "event_files", "streaming_analytics")
     files = event_file_stream(spark, root)
     started = J.analytics(files, base, {name: ONCE for name in J.ANALYTICS})
     for q in started.values():

@@ -78,4 +78,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and not fs.getFileStatus(hpath).isDirectory()
 
 
-__all__ = ["is_file", "build_session", "shared_root", "run_folder", "local_path", "path_exists"]
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a single file; empty for a folder or a missing path."""
+    if not is_file(spark, path):
+        return ""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+__all__ = ["file_stamp", "is_file", "build_session", "shared_root", "run_folder", "local_path", "path_exists"]

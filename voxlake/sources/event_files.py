@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from voxlake.functions import json as J
 from voxlake.functions.time import event_time
 from voxlake.session import path_exists
+from voxlake.sources.files import list_files, with_bodies
 
 EVENT_FILE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -126,21 +127,19 @@ def with_verdict(files: DataFrame, keep: Sequence[str] = (*FILE_COLUMNS, "body")
                          is_event.alias("is_event"), reason.alias("reason"))
 
 
-def read_event_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Event-file rows from a real folder tree (for example ``srv/*/events``).
+def read_event_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Event-file rows from a real folder tree (for example ``srv``), empty files included.
 
-    Each file is read whole. ``folder`` is the file's parent directory and
-    ``written_at`` its modification time. A missing folder gives no rows.
-    Spark's file sources skip zero-byte files, so an empty file yields no row
-    here (it would not be an event either way).
+    ``folder`` is a file's folder below ``path`` and ``written_at`` its
+    modification time. A missing folder gives no rows.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], EVENT_FILE_SCHEMA)
-    raw = spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
-    fp = F.col("_metadata.file_path")
-    return raw.select(
-        F.regexp_extract(fp, r"([^/]*)$", 1).alias("file_name"),
-        F.regexp_extract(fp, r"^(.*)/[^/]*$", 1).alias("folder"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("body"),
-    )
+    found = with_bodies(list_files(spark, path), path).filter("body is not null")
+    return found.select("file_name", "folder", "written_at", "body")
+
+
+def read_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """Event-file rows of a data root: its table ``event_files.parquet``, or else its folder tree ``event_files``."""
+    table = f"{root.rstrip('/')}/event_files.parquet"
+    if path_exists(spark, table):
+        return spark.read.schema(EVENT_FILE_SCHEMA).parquet(table)
+    return read_event_folder(spark, f"{root.rstrip('/')}/event_files")

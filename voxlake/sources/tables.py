@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxlake.sources.event_files import read_event_files
+
 TABLES = ("speech_requests", "synth_results", "event_files", "event_log",
           "audio_files", "downloads", "system_voices")
 
@@ -33,6 +35,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the data root; Spark prunes columns and pushes filters into the scan."""
-    df = spark.read.parquet(table_path(root, name))
+    """One table of the data root; Spark prunes columns and pushes filters into the scan.
+
+    Event files can also lie in their own folders, ``event_files/<pod's folder>/<file>``; without any there are no rows.
+    """
+    df = read_event_files(spark, root) if name == "event_files" else spark.read.parquet(table_path(root, name))
     return spread(df) if name in TEXT_TABLES else df

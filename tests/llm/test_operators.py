@@ -100,6 +100,17 @@ def test_personal_data_spans_and_masking(spark, empty):
     assert personal_data.find(empty).count() == 0
 
 
+def test_labelers_add_spans_that_the_strict_patterns_miss(spark):
+    # Addresses and numbers are made up for this test.
+    rows = [f"{prose(5, n)} mail joe{n}@example.org or call +49 30 555 0{n:03d} {prose(4, n)}" for n in range(80)]
+    rows += [f"{prose(5, n)} invoice 2024 3005 {n:04d} {prose(4, n)}" for n in range(60)]
+    rows += ["please mail ann (at) example (dot) org today", "or call 030 5550 1234 now", "see invoice 7700 1200 3400 first"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    added = {r.doc_id: r.added for r in personal_data.find(table).select("doc_id", personal_data.span_list(
+        F.col("personal.added")).alias("added")).filter("added != ''").collect()}
+    assert added == {140: "email:12:38", 141: "phone:8:21"}
+
+
 def test_votes_of_reliable_labelers_win():
     counts = [
         {"kind": 0, "form": 1, "known": 1, "context": 1, "n": 80}, {"kind": 0, "form": 1, "known": 1, "context": 0, "n": 10},
@@ -228,6 +239,16 @@ def test_codes_sort_texts_by_length():
     assert (np.diff(codes) > 0).all() and codes[0] >= 0
 
 
+def test_search_with_repeated_ids(spark):
+    rows = [(1, "red fox"), (1, "red fox"), (2, "red fox"), (3, "red hen"), (4, "red"), (4, "a red fox"), (None, "red fox"), (5, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = search.search(table, table, 3).collect()
+    once = search.search(table, spark.createDataFrame(rows[1:2], table.schema), 3).collect()
+    assert [r for r in found if r.query_id == 1] == once
+    assert [r.doc_id for r in once] == [2, 4, 3]
+    assert len({(r.query_id, r.doc_id) for r in found}) == len(found)
+
+
 def test_search_equals_scoring_every_document(spark, docs, empty, monkeypatch):
     assert search.search(empty, docs).count() == 0 and search.search(docs, empty).count() == 0
     monkeypatch.setattr(search, "BLOCK", 4)

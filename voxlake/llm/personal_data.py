@@ -3,7 +3,7 @@
 Strict patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; these spans always stay. Looser patterns propose more candidates.
 Three labelers vote on every span: its strict form, a gazetteer (top-level
-domains, card issuers, address ranges, area codes) and the words before it.
+domains, card issuers, address blocks, calling codes) and the words before it.
 Expectation-maximisation over the counts of each combination of votes estimates
 how reliable each labeler is, and a naive Bayes span classifier is trained on
 the resulting soft labels. Candidates it accepts are added to the strict spans.
@@ -35,7 +35,18 @@ LOOSE_EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]
                r"[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++")
 LOOSE_NUMBER = r"(?<![A-Za-z0-9.+=-])(?:\([0-9]{2,5}\)\x20?)?[0-9]{2,}+(?:[\x20.-][0-9]{2,}+)*+(?![A-Za-z0-9=])"
 
-DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "eu", "info")
+#: Top-level domains: those of countries have two letters, and these are the common other ones.
+DOMAINS = ("[a-z]{2}", "com", "org", "net", "edu", "gov", "mil", "int", "arpa", "info", "biz", "name", "pro", "aero", "coop",
+           "museum", "jobs", "mobi", "travel", "tel", "cat", "asia", "post", "xxx", "app", "blog", "cloud", "dev", "email",
+           "global", "group", "live", "media", "news", "online", "page", "shop", "site", "space", "store", "tech", "world", "xyz")
+#: Country calling codes in use.
+CALLING_CODES = ("1|7|2(?:0|7|1[1-368]|[2346][0-9]|5[0-8]|9[01789])|3(?:[0-469]|5[0-9]|7[0-8]|8[0-35-79])|4(?:[013-9]|2[013])|"
+                 "5(?:[1-8]|0[0-9]|9[0-9])|6(?:[0-6]|7[02-9]|8[0-35-9]|9[0-2])|8(?:[1246]|0[08]|5[0-36]|7[0-38]|8[0-368])|"
+                 "9(?:[0-58]|6[0-8]|7[0-79]|9[2-689])")
+#: First digits that card issuers use.
+ISSUERS = "4|5[0-8]|2[2-7]|3[0-9]|6[0-9]|9[0-9]|81|1"
+#: Blocks of addresses that are private, reserved or for several receivers.
+UNROUTED = r"0\.|10\.|127\.|169\.254\.|172\.(?:1[6-9]|2[0-9]|3[01])\.|192\.(?:168|0\.[02])\.|198\.(?:1[89]|51\.100)\.|203\.0\.113\.|22[4-9]\.|2[3-5][0-9]\."
 CUES = ("mail", "contact", "write to", "phone", "tel", "call", "fax", "mobile", "card", "visa", "credit",
         "address", "host", "server", "telefon", "teléfono", "téléphone", "tarjeta", "karte", "carte")
 COUNTER_CUES = ("version", "isbn", "order", "invoice", "page", "figure", "section", "id", "no.", "nr.")
@@ -116,11 +127,11 @@ def _judged(spans: Column, text: Column, strict: bool) -> Column:
         begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
         before = F.lower(F.substring(text, begin + 1, span["start"] - begin))
         known = (
-            F.when(span["kind"] == 0, match.rlike(rf"(?:{'|'.join(DOMAINS)})$"))
-            .when(span["kind"] == 1, match.rlike(r"^(?!0|10\.|127\.|22[4-9]|2[3-5])"))
-            .when(span["kind"] == 2, digits.rlike(r"^(?:4|5[1-5]|3[47]|6011|65|35)") & F.when(
+            F.when(span["kind"] == 0, F.lower(match).rlike(rf"(?:\.|dot[)\]]\x20?)(?:{'|'.join(DOMAINS)})$"))
+            .when(span["kind"] == 1, ~match.rlike(f"^(?:{UNROUTED})"))
+            .when(span["kind"] == 2, digits.rlike(f"^(?:{ISSUERS})") & F.when(
                 F.length(digits).between(13, 19), _luhn(digits)).otherwise(False))
-            .otherwise(match.rlike(r"^(?:\+[1-9]|\([2-9][0-9]{2}\)|[2-9][0-9]{2}[\x20.-][0-9]{3}[\x20.-][0-9]{4}$)")))
+            .otherwise(match.rlike(rf"^(?:\+(?:{CALLING_CODES})|00(?:{CALLING_CODES})[\x20.-]|0[1-9][0-9]+[\x20.-]|\([2-9][0-9]{2}\)|[2-9][0-9]{2}[\x20.-][0-9]{3}[\x20.-][0-9]{4}$)")))
         context = F.when(before.rlike(rf"(?:^|[^a-z])(?:{'|'.join(COUNTER_CUES)})[^a-z0-9]*$"), 0).when(
             before.rlike(rf"(?:{'|'.join(CUES)})[^0-9]*$"), 1).otherwise(-1)
         return F.struct(

@@ -2,9 +2,13 @@
 
 Term statistics come from the whole corpus, so scores of different shards can be
 merged. Each shard holds an inverted index whose postings are grouped in blocks
-of neighbouring documents with the highest score a term reaches there. A query
-adds these bounds up, visits blocks from the most promising one on, and stops when
-no block left can beat the k-th best score found.
+of neighbouring documents with the highest score a term reaches there.
+
+A query adds up the postings of its most telling terms first. The pivot is the term
+from which on all further ones together can't lift a document into the k best that
+has none of the terms before it. The postings behind the pivot are only read in
+blocks where a document found so far could still get there, going by the blocks'
+highest scores.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ K1, B = 1.2, 0.75
 #: Documents a shard holds on average, and documents in a block.
 SHARD = 12_000
 BLOCK = 64
+#: Postings read before the pivot is first sought, and how many times more before it is sought again.
+FIRST_POSTINGS, MORE_POSTINGS = 4000, 3
+#: Scores are added up as whole numbers of this fraction, so that their order doesn't change the sum.
+UNIT = 2.0 ** -32
 
 
 def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -60,35 +68,45 @@ class BlockIndex:
         self.best = np.maximum.reduceat(self.value, self.begin) if len(terms) else self.value
         self.terms = terms[new_term]
         self.part = np.append(np.searchsorted(self.begin, np.flatnonzero(new_term)), len(self.begin))
+        self.first = np.append(self.begin, len(terms))[self.part]
+        self.peak = np.maximum.reduceat(self.best, self.part[:-1]) if len(terms) else self.best
+
+    def _least(self, scores: np.ndarray, k: int) -> float:
+        """What a document has to reach: the k-th best score so far, or the next one as the query's own text may be among them."""
+        return np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1] if len(scores) > k else 0.0
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int, own: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents, smaller ids first among equals; never ``own``."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         hit = self.terms[at] == terms
-        at, weights = at[hit], weights[hit]
-        sizes = self.part[at + 1] - self.part[at]
-        parts, weight = _ranges(self.part[at], sizes), np.repeat(weights, sizes)
-        bound = np.bincount(self.block[parts], weight * self.best[parts], minlength=-(-len(self.ids) // BLOCK))
-        order = np.argsort(-bound, kind="stable")
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        done, step = 0, 4
-        while done < len(order) and bound[order[done]] > 0:
-            if len(scores) == k and bound[order[done]] < scores[-1] - 1e-6:
-                break
-            chosen = np.zeros(len(bound), bool)
-            chosen[order[done:done + step]] = True
-            now = chosen[self.block[parts]]
+        at, weights = at[hit], weights[hit] / UNIT
+        order = np.argsort(-weights * self.peak[at], kind="stable")
+        at, weights = at[order], weights[order]
+        behind = np.append(np.cumsum((weights * self.peak[at])[::-1])[::-1], 0)  # the bounds of each term and all after it
+        begins, ends = self.first[at], self.first[at + 1]
+        read, spans = np.cumsum(ends - begins), list(zip(begins.tolist(), ends.tolist()))
+        scores, pivot, goal, least = np.zeros(len(self.ids)), 0, FIRST_POSTINGS, 0.0
+        while pivot < len(at) and behind[pivot] + len(at) >= least:
+            upto = min(len(at), max(pivot + 1, int(np.searchsorted(read, goal, side="right"))))
+            owner, value = (np.concatenate([x[a:b] for a, b in spans[pivot:upto]]) for x in (self.owner, self.value))
+            value = np.repeat(weights[pivot:upto], ends[pivot:upto] - begins[pivot:upto]) * value
+            scores += np.bincount(owner, np.rint(value, out=value), minlength=len(scores))
+            least, pivot, goal = self._least(scores, k), upto, read[upto - 1] * MORE_POSTINGS
+        sizes = self.part[at[pivot:] + 1] - self.part[at[pivot:]]
+        parts, weight = _ranges(self.part[at[pivot:]], sizes), np.repeat(weights[pivot:], sizes)
+        bound = np.bincount(self.block[parts], weight * self.best[parts] + 1, minlength=-(-len(scores) // BLOCK))
+        found = np.flatnonzero((scores > 0) & (scores + np.repeat(bound, BLOCK)[:len(scores)] >= least))
+        if len(parts) and len(found):
+            near = np.zeros(len(bound), bool)
+            near[found // BLOCK] = True
+            now = near[self.block[parts]]
             postings = _ranges(self.begin[parts[now]], self.size[parts[now]])
-            found = np.bincount(self.owner[postings], np.repeat(weight[now], self.size[parts[now]]) * self.value[postings],
-                                minlength=len(self.ids))
-            rows = np.flatnonzero(found)
-            if own is not None:
-                rows = rows[self.ids[rows] != own]
-            ids, scores = np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, found[rows]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            done, step = done + step, step * 2
-        return ids, scores
+            scores += np.bincount(self.owner[postings], np.rint(
+                np.repeat(weight[now], self.size[parts[now]]) * self.value[postings]), minlength=len(scores))
+        if own is not None:
+            found = found[self.ids[found] != own]
+        best = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
+        return self.ids[best], scores[best] * UNIT
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -97,9 +115,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both tables have ``doc_id`` (long) and ``text``; a document is no answer to
     the query with its own id. Rows without an id are left out. Terms are words
     as written; one that occurs several times in a query counts as often. Queries
-    without known terms have no rows. Equal scores are ordered by id.
+    without known terms have no rows. Equal scores are ordered by id. Of several
+    texts under one id the least one asks and answers.
     """
     docs, queries = (x.filter("doc_id is not null").select("doc_id", "text") for x in (docs, queries))
+    queries = queries.groupBy("doc_id").agg(F.min("text").alias("text"))
     size = docs.count()
 
     def frequencies(batches):
@@ -133,7 +153,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                          F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
 
     def answered(batches):
-        shard, parts, ids, index = None, [], [], None
+        shard, parts, ids, index, last = None, [], [], None, None
         for whole in batches:
             if not whole.num_rows:
                 continue
@@ -142,9 +162,12 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             for a, b in zip(cuts, cuts[1:]):
                 batch = whole.slice(a, b - a)
                 if batch.column("shard")[0].as_py() != shard:
-                    shard, parts, ids, index = batch.column("shard")[0].as_py(), [], [], None
+                    shard, parts, ids, index, last = batch.column("shard")[0].as_py(), [], [], None, None
                 if batch.column("kind")[0].as_py() == 0:
-                    for piece in small_batches([batch]):
+                    named = batch.column("doc_id").to_numpy()
+                    new = np.diff(named, prepend=named[0]) != 0
+                    new[0], last = named[0] != last, named[-1]
+                    for piece in small_batches([batch.filter(pa.array(new))]):
                         owner, terms, counts, lengths = _postings(piece.column("text"))
                         parts.append(((owner + len(ids)).astype(np.int32), terms, counts.astype(np.int32), lengths))
                         ids.extend(piece.column("doc_id").to_pylist())
@@ -159,8 +182,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                         [pa.array(np.full(len(found), query.as_py(), np.int64)), pa.array(found), pa.array(scores)],
                         names=["query_id", "doc_id", "score"])
 
-    answers = stored.union(put).repartition(shards, "shard").sortWithinPartitions("shard", "kind").mapInArrow(
+    answers = stored.union(put).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(
+        "shard", "kind", "doc_id", "text").mapInArrow(
         answered, "query_id long, doc_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return answers.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
+    return answers.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

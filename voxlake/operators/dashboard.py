@@ -51,8 +51,8 @@ def newest(events: DataFrame, k: int) -> DataFrame:
 TOTALS = "_all"  # dimension of the parts row that holds the totals
 
 
-def dashboard_parts(events: DataFrame, recent: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Mergeable partial state of the report, from one pass over the events.
+def dashboard_parts(events: DataFrame, recent: int = 10, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Mergeable partial state of the report, from one pass over the events; ``counts`` can be split by ``keys``.
 
     ``counts`` has one row per (dimension, value) with its event count, plus a
     ``_all`` row with the totals and exact sums; ``top`` holds the ``recent``
@@ -65,12 +65,12 @@ def dashboard_parts(events: DataFrame, recent: int = 10) -> tuple[DataFrame, Dat
             for dim, (src, default) in BREAKDOWN_DEFAULTS.items()]
     dims.append(F.struct(F.lit(TOTALS).alias("dimension"), F.lit(None).cast("string").alias("value"),
                          F.lit(True).alias("is_total")))
-    rows = events.select("length", "speed", "pitch", F.inline(F.array(*dims)))
+    rows = events.select(*keys, "length", "speed", "pitch", F.inline(F.array(*dims)))
 
     def total_only(c):
         return F.when(F.col("is_total"), c)
 
-    counts = rows.groupBy("dimension", "value").agg(
+    counts = rows.groupBy(*keys, "dimension", "value").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(total_only(F.col("length"))).cast("long").alias("len_sum"),
         F.count(total_only(F.col("length"))).alias("len_n"),
@@ -83,9 +83,9 @@ def dashboard_parts(events: DataFrame, recent: int = 10) -> tuple[DataFrame, Dat
 
 
 def merge_parts(a: tuple[DataFrame, DataFrame], b: tuple[DataFrame, DataFrame],
-                recent: int = 10) -> tuple[DataFrame, DataFrame]:
+                recent: int = 10, *keys: str) -> tuple[DataFrame, DataFrame]:
     """Parts of the union of two disjoint event sets."""
-    counts = a[0].unionByName(b[0]).groupBy("dimension", "value").agg(
+    counts = a[0].unionByName(b[0]).groupBy(*keys, "dimension", "value").agg(
         F.sum("events").cast("long").alias("events"),
         F.sum("len_sum").cast("long").alias("len_sum"),
         F.sum("len_n").cast("long").alias("len_n"),
@@ -107,6 +107,11 @@ def report_from_parts(counts: DataFrame, top: DataFrame) -> DataFrame:
     ids = ranked.select(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "request_id"))),
                     lambda s: s["request_id"])).scalar()
+    return summaries(counts).withColumn("recent_request_ids", F.coalesce(ids, F.array().cast("array<string>")))
+
+
+def summaries(counts: DataFrame, *keys: str) -> DataFrame:
+    """Totals, rounded means and breakdown maps from ``counts``, for each of the ``keys``."""
     is_total = F.col("dimension") == TOTALS
 
     def total(c):
@@ -115,18 +120,17 @@ def report_from_parts(counts: DataFrame, top: DataFrame) -> DataFrame:
     maps = [F.map_from_entries(F.collect_list(F.when(F.col("dimension") == d,
                                                      F.struct("value", "events"))))
             .alias(f"{d}_breakdown") for d in BREAKDOWN_DEFAULTS]
-    agg = counts.agg(
+    agg = counts.groupBy(*keys).agg(
         F.coalesce(total("events"), F.lit(0)).cast("long").alias("total_requests"),
         total("len_sum").alias("len_sum"), total("len_n").alias("len_n"),
         total("speed_sum").alias("speed_sum"), total("pitch_sum").alias("pitch_sum"),
         total("speed_large").alias("speed_large"), total("pitch_large").alias("pitch_large"), *maps)
     return agg.select(
-        "total_requests",
+        *keys, "total_requests",
         F.coalesce(round_mean("len_sum", "len_n"), F.lit(0.0)).alias("avg_text_length"),
         round_split_mean("speed_sum", "speed_large", "total_requests").alias("avg_speed"),
         round_split_mean("pitch_sum", "pitch_large", "total_requests").alias("avg_pitch"),
-        *[f"{d}_breakdown" for d in BREAKDOWN_DEFAULTS],
-        F.coalesce(ids, F.array().cast("array<string>")).alias("recent_request_ids"))
+        *[f"{d}_breakdown" for d in BREAKDOWN_DEFAULTS])
 
 
 def dashboard_report(events: DataFrame, recent: int = 10) -> DataFrame:

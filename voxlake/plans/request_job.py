@@ -16,7 +16,7 @@ up in a later run, it takes the place of the stored one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,14 +81,19 @@ def stored(spark: SparkSession, out: str, table: str) -> DataFrame:
         F.col("_first").isNull() | (F.col("received_at") == F.col("_first"))).drop("_first")
 
 
-def process_days(spark: SparkSession, requests: DataFrame, results: DataFrame, out: str, runs: int = 3, **kw) -> None:
-    """Process requests in up to ``runs`` batches of whole UTC days, oldest first."""
+def batches_of_days(requests: DataFrame, count: int = 3) -> Iterator[DataFrame]:
+    """Requests in up to ``count`` batches of whole UTC days, oldest first."""
     days = sorted(r[0] for r in requests.select(utc_day("received_at")).distinct().collect())  # one row per calendar day
-    size = -(-len(days) // runs) if days else 1
+    size = -(-len(days) // count) if days else 1
     for n in range(0, len(days), size):
         begin, end = days[n], days[min(n + size, len(days)) - 1] + dt.timedelta(days=1)
-        batch = requests.filter((F.col("received_at") >= F.lit(begin).cast("timestamp")) & (
+        yield requests.filter((F.col("received_at") >= F.lit(begin).cast("timestamp")) & (
             F.col("received_at") < F.lit(end).cast("timestamp")))
+
+
+def process_days(spark: SparkSession, requests: DataFrame, results: DataFrame, out: str, runs: int = 3, **kw) -> None:
+    """Process requests in up to ``runs`` batches of whole UTC days."""
+    for batch in batches_of_days(requests, runs):
         process_batch(spark, batch, results, out, **kw)
 
 

@@ -20,8 +20,9 @@ from voxlake.plans.common import utc
 from voxlake.session import file_stamp, run_folder, shared_root
 from voxlake.sources.tables import read_table, table_path
 from voxlake.streaming import jobs as J
+from voxlake.streaming import live_outcomes as L
 from voxlake.streaming.sinks import read_appended, read_changelog, read_latest_batch
-from voxlake.streaming.sources import event_file_stream, request_stream
+from voxlake.streaming.sources import event_file_stream, request_stream, table_stream
 
 ONCE = {"availableNow": True}
 
@@ -148,3 +149,13 @@ def streaming_analytics(spark: SparkSession, root: str) -> DataFrame:
                        F.count(F.lit(1)).alias("result_rows"))
              for name, df in results.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def live_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's final outcome, decided while requests and the speech service's reports came in as streams."""
+    utc(spark)
+    base = run_folder(spark, "live_request_outcomes")
+    reports = table_stream(spark, root, "synth_results", L.REPORTS)
+    L.live_outcomes(request_stream(spark, root), reports, f"{base}/out", f"{base}/checkpoint", trigger=ONCE).awaitTermination()
+    L.close(spark, f"{base}/out")
+    return L.published(spark, f"{base}/out")

@@ -305,6 +305,14 @@ def test_scarce_domains_meet_their_targets(spark):
     assert rates * [997, 3] == pytest.approx(wanted, rel=mixing.TOLERANCE) and gap <= mixing.TOLERANCE
 
 
+def test_ip_hosts_have_no_parent_domains(spark):
+    urls = {"http://10.1.2.3:80/a/b": ["10.1.2.3", "10.1.2.3/a"], "http://[2001:DB8::1]:8080/": ["[2001:db8::1]"],
+            "http://u:p@[::ffff:1.2.3.4]/x": ["[::ffff:1.2.3.4]", "[::ffff:1.2.3.4]/x"],
+            "http://1.2.3.example.org": ["example.org", "3.example.org", "2.3.example.org", "1.2.3.example.org"]}
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_lists.addresses(F.col("url"), 1).alias("a"))
+    assert {r.url: r.a for r in found.collect()} == urls
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     entries = spark.createDataFrame([

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column) -> Column:
-    """The host in lower case, without user, port or final dot; empty where there is none."""
-    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    """The host in lower case, without user, port or final dot; empty where there is none. IPv6 keeps its brackets."""
+    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1))
     return F.regexp_replace(host, r"\.$", "")
 
 
@@ -29,12 +29,13 @@ def entry_address(address: Column) -> Column:
 def addresses(url: Column, depth: int) -> Column:
     """What an entry can call a URL, most general first: parent domains, the host, then its path prefixes.
 
-    Prefixes have up to ``depth`` segments.
+    Prefixes have up to ``depth`` segments. IP addresses have no parent domains.
     """
     host = host_of(url)
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.least(F.lit(2), F.size(labels)), F.size(labels)),
-                          lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    numbered = host.startswith("[") | host.rlike(r"^[0-9]+(?:\.[0-9]+){3}$")
+    least = F.when(numbered, F.size(labels)).otherwise(F.least(F.lit(2), F.size(labels)))
+    domains = F.transform(F.sequence(least, F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
     path = F.regexp_extract(url, r"^[^:]*://[^/?#]*([^?#]*)", 1)
     parts = F.slice(F.array_remove(F.split(path, "/"), ""), 1, depth)
     prefixes = F.when(F.size(parts) > 0, F.transform(

@@ -1,4 +1,4 @@
-"""Matching events with requests, against a comparison of every pair."""
+"""Matching events with requests, against a comparison of every pair, and repairing the event history by it."""
 
 import math
 from collections import Counter
@@ -41,3 +41,32 @@ def test_bounds_copies_and_missing_fields(spark):
     assert sorted((r.request_key, r.file_name) for r in pairs.collect()) == [(1, "both"), (1, "copy"), (1, "first"), (2, "both")]
     result = M.with_unmatched(pairs, asked, logged)
     assert M.match_counts(result).first().asDict() == {"ok_outcomes": 3, "never_logged": 1, "events": 8, "no_outcome": 5}
+
+
+def test_repaired_history_on_the_tables(spark, root):
+    history = P.rows(R.repair_event_history(spark, root))
+    copies = {}
+    for file, event in P.events(P.rows(spark.read.parquet(f"{root}/request_event_files.parquet"))):
+        fields = P.string(event.get("text")), P.num(event.get("processing_time")), P.num(event.get("timestamp"))
+        if None not in fields:
+            place = file["written_at"], file["file_name"], file["folder"]
+            copies[file["body"]] = min((place, (fields[2], fields[0])), copies.get(file["body"], (place, ())), key=lambda c: c[0])
+    want = Counter((folder, name, *event) for (_, name, folder), event in copies.values())
+    assert Counter((r["folder"], r["file_name"], r["timestamp"], r["text"]) for r in history if r["origin"] == "logged") == want
+    lost = {r.request_key for r in R.event_request_match(spark, root).filter("status = 'never_logged'").collect()}
+    rebuilt = {r["request_key"]: (r["timestamp"], r["text"]) for r in history if r["origin"] == "rebuilt"}
+    assert set(rebuilt) == lost and len(history) == sum(want.values()) + len(lost)
+    built = {r.request_key: (r.timestamp, r.text) for r in R.request_events(spark, root).collect()}
+    assert rebuilt == {k: built[k] for k in lost}
+
+
+def test_a_repaired_history_needs_no_repair(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    ok = RQ.outcomes(spark.read.parquet(f"{root}/speech_requests.parquet"),
+                     spark.read.parquet(f"{root}/synth_results.parquet")).filter("reason = 'ok'")
+    none = spark.createDataFrame([], "request_key long")
+    unlogged = spark.createDataFrame([], "folder string, file_name string, written_at timestamp, body_hash string, "
+                                         "text string, processing_time double, timestamp double")
+    rebuilt = M.repaired_history(unlogged, ok, none)
+    pairs = M.matches(M.request_side(ok), M.event_side(rebuilt))
+    assert ok.count() and not ok.join(pairs, "request_key", "left_anti").count()

@@ -120,3 +120,34 @@ def overwritten_audio(event_rows: DataFrame) -> DataFrame:
     }).filter("next is not null").select(
         "folder", "filename", "request_id", "timestamp", F.col("next.request_id").alias("replaced_by"),
         F.col("next.timestamp").alias("replaced_at"), F.col("last.request_id").alias("now_plays"))
+
+
+def last_uses(audio: DataFrame, downloads: DataFrame) -> DataFrame:
+    """``file_name``, ``size_bytes`` and ``last_used`` of every stored file: its latest download, or its writing if that is later."""
+    asked = downloads.groupBy("file_name").agg(F.max("requested_at").alias("asked"))
+    return audio.join(asked, "file_name", "left").select(
+        "file_name", F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"), F.greatest("modified_at", "asked").alias("last_used"))
+
+
+def in_order_of_use(used: DataFrame) -> DataFrame:
+    """``last_uses`` cut into ranges of about equal length, numbered by ``part``; to be written before it is used."""
+    return used.repartitionByRange("last_used", "file_name").withColumn("part", F.spark_partition_id())
+
+
+def files_to_delete(ordered: DataFrame, budget: int | None = None) -> DataFrame:
+    """The files to delete, least recently used first, until those left hold at most ``budget`` bytes (half of all by default).
+
+    ``ordered`` is a written ``in_order_of_use``. Each range adds up its own files
+    on top of the totals of the ranges before it, so no task sorts all files.
+    ``bytes_left`` is what remains once a file and all before it are gone.
+    """
+    parts = ordered.groupBy("part").agg(F.sum("size_bytes").alias("bytes"))
+    total = parts.agg(F.sum("bytes")).first()[0] or 0
+    budget = total // 2 if budget is None else budget
+    # One row for each range.
+    before = F.sum("bytes").over(Window.orderBy("part")) - F.col("bytes")
+    touched = parts.select("part", (F.lit(total) - before).alias("bytes_there")).filter(F.col("bytes_there") > budget)
+    so_far = F.sum("size_bytes").over(Window.partitionBy("part").orderBy("last_used", "file_name").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return ordered.join(touched, "part").withColumn("bytes_left", F.col("bytes_there") - so_far).filter(
+        F.col("bytes_left") + F.col("size_bytes") > budget).select("file_name", "last_used", "size_bytes", "bytes_left")

@@ -6,12 +6,17 @@ duration of its synthesis, and was logged within a short time after that ended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxlake.operators.requests import processing_time
+from voxlake.operators.requests import logged_events, processing_time
 
 MAX_DELAY_SECONDS = 5.0
+#: Fields without which an event can neither be matched nor counted.
+NEEDED = ("text", "processing_time", "timestamp")
 
 
 def request_side(successes: DataFrame) -> DataFrame:
@@ -56,3 +61,25 @@ def match_counts(matched: DataFrame) -> DataFrame:
     return matched.agg(
         F.count_distinct("request_key").alias("ok_outcomes"), F.count_if(F.col("status") == "never_logged").alias("never_logged"),
         F.count_distinct("folder", "file_name").alias("events"), F.count_if(F.col("status") == "no_outcome").alias("no_outcome"))
+
+
+def is_whole() -> Column:
+    """Whether a typed event has all fields that matching needs."""
+    return reduce(and_, [F.col(c).isNotNull() for c in NEEDED])
+
+
+def repaired_history(events: DataFrame, successes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each logged event once, and a new event for every success that ``pairs`` has no event for.
+
+    ``events`` are typed events with the columns ``folder``, ``file_name``,
+    ``written_at`` and ``body_hash``; of files with one body the first written
+    stands for all. Events that are not whole are left out. ``origin`` says which
+    events were ``logged`` and which ``rebuilt``.
+    """
+    whole = events.filter(is_whole())
+    first = F.min_by(F.struct(*whole.columns), F.struct("written_at", "file_name", "folder"))
+    logged = whole.groupBy("body_hash").agg(first.alias("event")).select(
+        F.lit("logged").alias("origin"), F.lit(None).cast("long").alias("request_key"), "event.*").drop("body_hash")
+    rebuilt = logged_events(successes.join(pairs, "request_key", "left_anti")).drop("received_at").withColumn(
+        "origin", F.lit("rebuilt"))
+    return logged.unionByName(rebuilt, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxlake.operators import assets as AS
 from voxlake.plans.common import utc
+from voxlake.session import run_folder
 from voxlake.sources.event_files import event_variants
 from voxlake.sources.tables import read_table
 
@@ -46,3 +47,12 @@ def overwritten_audio(spark: SparkSession, root: str) -> DataFrame:
     """Events whose download now plays a later event's speech, because both drew one file name."""
     utc(spark)
     return AS.overwritten_audio(event_variants(read_table(spark, root, "event_files"), keep=("folder",)))
+
+
+def free_audio_storage(spark: SparkSession, root: str, budget: int | None = None) -> DataFrame:
+    """The stored audio to delete so that ``budget`` bytes suffice (half of all by default), least recently used first."""
+    utc(spark)
+    out = run_folder(spark, "free_audio_storage")
+    used = AS.last_uses(read_table(spark, root, "audio_files"), read_table(spark, root, "downloads"))
+    AS.in_order_of_use(used).write.parquet(out)
+    return AS.files_to_delete(spark.read.parquet(out), budget)

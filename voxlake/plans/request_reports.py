@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voxlake.functions.time import epoch_timestamp, utc_day
 from voxlake.operators import event_match as M
+from voxlake.operators import forecast as FC
 from voxlake.operators import request_stats as RS
 from voxlake.operators import requests as RQ
 from voxlake.operators import voices as V
@@ -158,3 +161,39 @@ def event_request_match(spark: SparkSession, root: str) -> DataFrame:
     result = M.with_unmatched(spark.read.parquet(f"{base}/pairs"), asked, logged)
     LOG.info("Requests and events matched: %s", M.match_counts(result).first().asDict())
     return result
+
+
+def repair_event_history(spark: SparkSession, root: str) -> DataFrame:
+    """A complete event history: every logged event once, and those of successful requests that were never logged.
+
+    The run's folder holds it with all event fields in ``history``, partitioned by
+    UTC date, and the events that lack a needed field in ``set_aside``.
+    """
+    base = run_folder(spark, "repair_event_history")
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    successes = kept(RQ.outcomes(*_inputs(spark, root)).filter("reason = 'ok'"), "successes")
+    files = spread(spark.read.schema(EVENT_FILE_SCHEMA).parquet(table_path(root, "request_event_files")))
+    logged = kept(events(files.withColumn("body_hash", F.sha2(F.col("body").cast("binary"), 256)),
+                         keep=("folder", "file_name", "written_at", "body_hash")), "logged")
+    aside = kept(logged.filter(~M.is_whole()).drop("body_hash"), "set_aside")
+    pairs = M.matches(M.request_side(successes), M.event_side(logged))
+    history = M.repaired_history(logged, successes, pairs).withColumn("event_date", utc_day(epoch_timestamp("timestamp")))
+    history.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{base}/history")
+    LOG.info("Event history written to %s/history; %d events set aside", base, aside.count())
+    return spark.read.parquet(f"{base}/history").select("origin", "request_key", "folder", "file_name", "timestamp", "text")
+
+
+def forecast_request_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per hour expected in the coming week, after a test of the same method on the last seven days."""
+    utc(spark)
+    base = run_folder(spark, "forecast_request_volume")
+    FC.hourly_requests(read_table(spark, root, "speech_requests")).write.parquet(f"{base}/hourly")
+    hourly = spark.read.parquet(f"{base}/hourly")
+    FC.tested_forecast(hourly).write.parquet(f"{base}/forecast")
+    result = spark.read.parquet(f"{base}/forecast")
+    LOG.info("Root mean square error of hourly requests: %s", FC.forecast_error(result, hourly).first().asDict())
+    return result

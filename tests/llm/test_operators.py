@@ -357,12 +357,28 @@ def test_audit_names_exactly_the_damaged_records(spark):
     assert fixity.audit(one, one).count() == 0 and fixity.audit(one.limit(0), one.limit(0)).count() == 0
 
 
+def test_audit_tells_records_at_one_offset_apart(spark):
+    schema = "archive string, offset long, content string"
+    one = spark.createDataFrame([("w", 5, "a"), ("w", 5, "b"), ("w", 6, "c"), ("w", 6, "d"), ("w", 9, "e"), ("w", 9, "f")], schema)
+    two = spark.createDataFrame([("w", 5, "b"), ("w", 5, "a"), ("w", 6, "c"), ("w", 6, "x"), ("w", 9, "e")], schema)
+    assert {tuple(r) for r in fixity.audit(one, two).collect()} == {("w", 6, "changed"), ("w", 9, "missing")}
+    assert {tuple(r) for r in fixity.audit(two, one).collect()} == {("w", 6, "changed"), ("w", 9, "extra")}
+
+
+def test_other_columns_of_kept_documents_can_have_any_name(spark):
+    names = ["_content", "content", "label", "class_id", "row", "a.b"]
+    rows = [(k, text, *[f"{n} {k}" for n in names]) for k, text in ((1, prose(90, 1)), (1, prose(90, 2)), (2, prose(90, 1)), (3, prose(90, 3)))]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = near_duplicates.one_of_each(table)
+    assert kept.columns == table.columns and sorted(map(tuple, kept.collect())) == sorted([rows[0], rows[1], rows[3]])
+
+
 def test_different_texts_under_one_id_are_all_kept(spark):
     one, two, three = prose(200, 80), prose(200, 81), prose(200, 82)
     rows = [(1, one), (1, two), (1, one), (1, changed(one, [20])), (2, three), (3, changed(three, [20])), (3, prose(200, 83)),
             (None, three), (None, prose(200, 84)), (None, prose(200, 84)), (4, ""), (4, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each(spark, table, "").collect())
+    kept = Counter((r["doc_id"], r["text"]) for r in near_duplicates.one_of_each(table).collect())
     near = [kept.pop((1, text), 0) for text in (one, changed(one, [20]))]
     assert sum(near) == 1 and sum(kept.pop((4, text), 0) for text in ("", None)) == 1
     assert kept == {(1, two): 1, (2, three): 1, (3, prose(200, 83)): 1, (None, prose(200, 84)): 2}

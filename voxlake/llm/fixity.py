@@ -40,23 +40,34 @@ def _level(children: DataFrame, width: int) -> DataFrame:
         combined.alias("hash")).withColumnRenamed("above", "place")
 
 
-def _differing(one: DataFrame, other: DataFrame, parents: DataFrame | None, width: int) -> DataFrame:
-    """Ranges whose hashes differ, or that one side lacks, below ``parents``."""
-    if parents is not None:
-        above = parents.select("archive", F.col("place").alias("above"))
-        one, other = (
-            x.withColumn("above", F.floor(F.col("place") / width)).join(above, ["archive", "above"], "left_semi").drop("above")
-            for x in (one, other))
+def _below(parents: DataFrame, children: DataFrame, width: int) -> DataFrame:
+    """The ``children`` that lie in one of the ``parents``."""
+    above = parents.select("archive", F.col("place").alias("above"))
+    return children.withColumn("above", F.floor(F.col("place") / width)).join(
+        above, ["archive", "above"], "left_semi").drop("above")
+
+
+def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Ranges whose hashes differ, or that one side lacks."""
     both = one.withColumnRenamed("hash", "a").join(other.withColumnRenamed("hash", "b"), ["archive", "place"], "full")
     return both.filter("not (a <=> b)")
 
 
+def _damaged_offsets(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Offsets at which a replica has a record that the other lacks there, with the kind of ``damage``."""
+    sides = one.withColumn("first", F.lit(True)).join(other.withColumn("second", F.lit(True)), ["archive", "place", "hash"], "full")
+    lost, added = F.count("first") > 0, F.count("second") > 0
+    return sides.filter("first is null or second is null").groupBy("archive", F.col("place").alias("offset")).agg(
+        F.when(lost & added, "changed").when(lost, "missing").otherwise("extra").alias("damage"))
+
+
 def audit(one: DataFrame, other: DataFrame) -> DataFrame:
     """Records that differ between two replicas (``archive``, ``offset``, ``content``).
 
     Returns ``archive``, ``offset`` and ``damage``: ``changed``, ``missing`` (only
-    the first replica has the record) or ``extra`` (only the second has it).
-    Equal or empty replicas give no rows.
+    the first replica has the record) or ``extra`` (only the second has it). An
+    offset is named once, even if several records lie there; those that both
+    replicas have there do not count. Equal or empty replicas give no rows.
     """
     spark = one.sparkSession
     folder = run_folder(spark, "fixity")
@@ -74,10 +85,8 @@ def audit(one: DataFrame, other: DataFrame) -> DataFrame:
         last, width = last // width, FAN
         if last == 0:
             break
-    differing = None
-    for depth in range(len(levels) - 1, -1, -1):
-        below = RANGE if depth == 0 else FAN
-        found = _differing(*levels[depth], differing, below)
-        differing = kept(found.select("archive", "place"), f"differing-{depth}") if depth else found
-    damage = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed")
-    return differing.select("archive", F.col("place").alias("offset"), damage.alias("damage"))
+    differing = kept(_differing(*levels[-1]).select("archive", "place"), f"differing-{len(levels) - 1}")
+    for depth in range(len(levels) - 2, 0, -1):
+        found = _differing(*[_below(differing, x, FAN) for x in levels[depth]])
+        differing = kept(found.select("archive", "place"), f"differing-{depth}")
+    return _damaged_offsets(*[_below(differing, x, RANGE) for x in levels[0]])

@@ -24,26 +24,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id.
-
-    Rows that share this id and text are one document, of which one row stays.
-    Different texts under one id are documents of their own. A class without any
-    id is kept whole, as nothing tells its rows apart.
-    """
-    classes = near_duplicates.classified(docs)
-    repeated = classes.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
-    first = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    single = docs.join(first, "doc_id", "left_semi").join(repeated, "doc_id", "left_anti")
-    # An id that is missing or repeated does not name a row, so its text has to.
-    unclear = docs.join(repeated, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null")).withColumn(
-        "_content", near_duplicates.content_of("text"))
-    chosen = classes.filter("doc_id = class_id and label is not null").groupBy("label").agg(
-        F.min(F.struct("doc_id", "content")).alias("first")).select("first.*").union(
-        classes.filter("class_id is null or label is null").select("doc_id", "content")).distinct()
-    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & F.col("d._content").eqNullSafe(F.col("c.content"))
-    whole = unclear.alias("d").join(chosen.alias("c"), same, "left_semi")
-    return single.unionByName(whole.filter("doc_id is null").unionByName(
-        whole.filter("doc_id is not null").dropDuplicates(["doc_id", "_content"])).drop("_content"))
+    """One document of each class of near duplicates: the one with the smallest id."""
+    return near_duplicates.one_of_each(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

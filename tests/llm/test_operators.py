@@ -345,6 +345,25 @@ def test_listed_paths_keep_their_case_and_can_be_deep(spark):
     assert found == {urls[0], urls[2]}
 
 
+def test_near_passages_are_found_among_short_texts_with_their_phrases(spark):
+    own = random.Random(5)
+    texts, pairs = [], []
+
+    def words(n):
+        return [f"w{own.randrange(3000)}" for _ in range(n)]
+
+    for _ in range(60):
+        passage = words(100)
+        edited = [*passage[:30], "other", *passage[31:75], "other", *passage[76:]]
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [" ".join(words(own.randrange(20, 200)) + p + words(50)) for p in (passage, edited)]
+        texts += [" ".join(words(25) + passage[k:k + 10] + words(25)) for k in range(0, 90, 6)]
+    found = {r["doc_id"] for r in passages.repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert sum(a in found and b in found for a, b in pairs) >= 0.9 * len(pairs)
+    assert found <= {k for pair in pairs for k in pair}
+
+
 def test_audit_names_exactly_the_damaged_records(spark):
     rows = [(a, k * 70_000, f"record {a} {k}") for a in ("w1", "w2", "w3") for k in range(900)]
     other = [r for r in rows if r != rows[7]]

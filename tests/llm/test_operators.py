@@ -345,6 +345,20 @@ def test_listed_paths_keep_their_case_and_can_be_deep(spark):
     assert found == {urls[0], urls[2]}
 
 
+def test_every_stretch_has_the_smallest_hashes_of_two_functions():
+    own, least = np.random.default_rng(4), 6
+    sizes = [0, 5, 6, 7, 40, 300, 90]
+    places = np.concatenate([[0], np.cumsum(sizes)])
+    values = passages.mixed(own.integers(0, 60, places[-1]).astype(np.uint64) + np.uint64(1))
+    want = set()
+    for text, (a, b) in enumerate(zip(places, places[1:])):
+        for p in range(a, b - least + 1):
+            low = [passages._ranks(values[p:p + least], k).min() for k in range(passages.FUNCTIONS)]
+            want |= {(text, int(passages._joined(*(np.array([x]) for x in low[k:k + 2]))[0])) for k in (0, 2)}
+    found, keys = passages._signatures(values, places, least)
+    assert set(zip(found.tolist(), keys.tolist())) == want
+
+
 def test_near_passages_are_found_among_short_texts_with_their_phrases(spark):
     own = random.Random(5)
     texts, pairs = [], []

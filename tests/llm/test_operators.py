@@ -267,6 +267,17 @@ def test_search_equals_scoring_every_document(spark, docs, empty, monkeypatch):
         assert [got[q][k + 1] for k in range(7)] == pytest.approx(scores[:7], rel=1e-4)
 
 
+def test_search_sends_no_copy_of_the_queries_to_every_shard(spark, monkeypatch):
+    texts = [prose(20 + k % 60, 1000 + k % 90) for k in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = search.search(table, table.filter("doc_id % 10 = 0"), 7).collect()
+    monkeypatch.setattr(search, "SHARD", 5)
+    monkeypatch.setattr(search, "TASKS", 1)
+    found = search.search(table, table.filter("doc_id % 10 = 0"), 7)
+    assert "explode" not in found._jdf.queryExecution().toString()
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 105
+
+
 def test_classifier_tells_held_out_junk(spark, empty):
     good = [(k, prose(80, k), 1) for k in range(120)]
     bad = [(k + 200, " ".join(w + "%%%" for w in prose(80, k + 500).split()), 0) for k in range(60)]

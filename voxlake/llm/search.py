@@ -9,21 +9,30 @@ from which on all further ones together can't lift a document into the k best th
 has none of the terms before it. The postings behind the pivot are only read in
 blocks where a document found so far could still get there, going by the blocks'
 highest scores.
+
+The queries are stored once in shared storage and read from there for every shard, so
+what is stored and shuffled grows with the corpus only. A task searches several shards,
+and what a query found in one of them is what documents of the next have to beat.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.llm.text_arrays import small_batches, split_words, word_hashes
+from voxlake.session import run_folder
+from voxlake.sources.files import open_root
 
 K1, B = 1.2, 0.75
 #: Documents a shard holds on average, and documents in a block.
 SHARD = 12_000
 BLOCK = 64
+#: Tasks for each core; each searches an equal share of the shards, one after the other.
+TASKS = 3
 #: Postings read before the pivot is first sought, and how many times more before it is sought again.
 FIRST_POSTINGS, MORE_POSTINGS = 4000, 3
 #: Scores are added up as whole numbers of this fraction, so that their order doesn't change the sum.
@@ -75,8 +84,11 @@ class BlockIndex:
         """What a document has to reach: the k-th best score so far, or the next one as the query's own text may be among them."""
         return np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1] if len(scores) > k else 0.0
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, own: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents, smaller ids first among equals; never ``own``."""
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, own: int | None, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents, smaller ids first among equals; never ``own``.
+
+        Scores are in ``UNIT``. Documents that score less than ``floor`` may be left out.
+        """
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         hit = self.terms[at] == terms
         at, weights = at[hit], weights[hit] / UNIT
@@ -85,13 +97,14 @@ class BlockIndex:
         behind = np.append(np.cumsum((weights * self.peak[at])[::-1])[::-1], 0)  # the bounds of each term and all after it
         begins, ends = self.first[at], self.first[at + 1]
         read, spans = np.cumsum(ends - begins), list(zip(begins.tolist(), ends.tolist()))
-        scores, pivot, goal, least = np.zeros(len(self.ids)), 0, FIRST_POSTINGS, 0.0
+        scores, pivot, goal, least = np.zeros(len(self.ids)), 0, FIRST_POSTINGS, floor
         while pivot < len(at) and behind[pivot] + len(at) >= least:
-            upto = min(len(at), max(pivot + 1, int(np.searchsorted(read, goal, side="right"))))
+            needed = int(np.searchsorted(-behind[:-1], len(at) - least, side="right"))
+            upto = min(needed, max(pivot + 1, int(np.searchsorted(read, goal, side="right"))))
             owner, value = (np.concatenate([x[a:b] for a, b in spans[pivot:upto]]) for x in (self.owner, self.value))
             value = np.repeat(weights[pivot:upto], ends[pivot:upto] - begins[pivot:upto]) * value
             scores += np.bincount(owner, np.rint(value, out=value), minlength=len(scores))
-            least, pivot, goal = self._least(scores, k), upto, read[upto - 1] * MORE_POSTINGS
+            least, pivot, goal = max(floor, self._least(scores, k)), upto, read[upto - 1] * MORE_POSTINGS
         sizes = self.part[at[pivot:] + 1] - self.part[at[pivot:]]
         parts, weight = _ranges(self.part[at[pivot:]], sizes), np.repeat(weights[pivot:], sizes)
         bound = np.bincount(self.block[parts], weight * self.best[parts] + 1, minlength=-(-len(scores) // BLOCK))
@@ -106,7 +119,17 @@ class BlockIndex:
         if own is not None:
             found = found[self.ids[found] != own]
         best = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
-        return self.ids[best], scores[best] * UNIT
+        return self.ids[best], scores[best]
+
+
+def _stored_queries(folder: str):
+    """Id, terms and weights of every stored query, always in the same order."""
+    system, path = open_root(folder)
+    for batch in dataset.dataset(path, format="parquet", filesystem=system).to_batches(batch_size=512, use_threads=False):
+        ends = batch.column("terms").offsets.to_numpy()
+        terms, weights = (batch.column(c).values.to_numpy() for c in ("terms", "weights"))
+        for query, a, b in zip(batch.column("query_id").to_pylist(), ends, ends[1:]):
+            yield query, terms[a:b], weights[a:b]
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -145,46 +168,55 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     weighed = asked.join(rarity, "term").groupBy("query_id").agg(
         F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
     shards = max(1, -(-size // SHARD))
-    # Every shard sees its documents first, then all queries, a batch at a time.
-    stored = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), F.lit(0).alias("kind"), "doc_id",
-                         "text", F.lit(None).cast("array<long>").alias("terms"), F.lit(None).cast("array<double>").alias("weights"))
-    put = weighed.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
-                         F.lit(1).alias("kind"), F.col("query_id").alias("doc_id"), F.lit(None).cast("string").alias("text"),
-                         F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
+    folder = run_folder(docs.sparkSession, "search")
+    weighed.select("query_id", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")).write.parquet(folder)
+    n_queries = docs.sparkSession.read.parquet(folder).count()
+    tasks = min(shards, TASKS * docs.sparkSession.sparkContext.defaultParallelism)
 
     def answered(batches):
-        shard, parts, ids, index, last = None, [], [], None, None
+        shard, parts, ids, last = None, [], [], None
+        best_ids, best_scores = np.zeros((n_queries, k), np.int64), np.zeros((n_queries, k))
+
+        def ask():
+            index = BlockIndex(ids, parts, mean_length) if parts else None
+            if index is None or not len(index.terms):
+                return
+            for at, (query, terms, weights) in enumerate(_stored_queries(folder)):
+                found, scores = index.top(terms, weights, k, query, best_scores[at, -1])
+                if len(found):
+                    found, scores = np.append(best_ids[at], found), np.append(best_scores[at], scores)
+                    order = np.lexsort((found, -scores))[:k]
+                    best_ids[at], best_scores[at] = found[order], scores[order]
+
         for whole in batches:
             if not whole.num_rows:
                 continue
-            marks = whole.column("shard").to_numpy() * 2 + whole.column("kind").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(marks)) + 1).tolist(), whole.num_rows]
+            shards_here = whole.column("shard").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(shards_here)) + 1).tolist(), whole.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 batch = whole.slice(a, b - a)
-                if batch.column("shard")[0].as_py() != shard:
-                    shard, parts, ids, index, last = batch.column("shard")[0].as_py(), [], [], None, None
-                if batch.column("kind")[0].as_py() == 0:
-                    named = batch.column("doc_id").to_numpy()
-                    new = np.diff(named, prepend=named[0]) != 0
-                    new[0], last = named[0] != last, named[-1]
-                    for piece in small_batches([batch.filter(pa.array(new))]):
-                        owner, terms, counts, lengths = _postings(piece.column("text"))
-                        parts.append(((owner + len(ids)).astype(np.int32), terms, counts.astype(np.int32), lengths))
-                        ids.extend(piece.column("doc_id").to_pylist())
-                    continue
-                if index is None and parts:
-                    index = BlockIndex(ids, parts, mean_length)
-                if index is None or not len(index.terms):
-                    continue
-                for query, terms, weights in zip(*(batch.column(c) for c in ("doc_id", "terms", "weights"))):
-                    found, scores = index.top(terms.values.to_numpy(), weights.values.to_numpy(), k, query.as_py())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), query.as_py(), np.int64)), pa.array(found), pa.array(scores)],
-                        names=["query_id", "doc_id", "score"])
-
-    answers = stored.union(put).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(
-        "shard", "kind", "doc_id", "text").mapInArrow(
-        answered, "query_id long, doc_id long, score double")
+                if shards_here[a] != shard:
+                    ask()
+                    shard, parts, ids, last = shards_here[a], [], [], None
+                named = batch.column("doc_id").to_numpy()
+                new = np.diff(named, prepend=named[0]) != 0
+                new[0], last = named[0] != last, named[-1]
+                for piece in small_batches([batch.filter(pa.array(new))]):
+                    owner, terms, counts, lengths = _postings(piece.column("text"))
+                    parts.append(((owner + len(ids)).astype(np.int32), terms, counts.astype(np.int32), lengths))
+                    ids.extend(piece.column("doc_id").to_pylist())
+        ask()
+        queries_here = np.fromiter((query for query, _, _ in _stored_queries(folder)), np.int64, n_queries)
+        row, place = np.nonzero(best_scores)
+        for a in range(0, len(row), 50_000):
+            r, p = row[a:a + 50_000], place[a:a + 50_000]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(queries_here[r]), pa.array(best_ids[r, p]), pa.array(best_scores[r, p] * UNIT)],
+                names=["query_id", "doc_id", "score"])
+
+    stored = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), "doc_id", "text")
+    answers = stored.repartitionById(tasks, (F.col("shard") % tasks).cast("int")).sortWithinPartitions(
+        "shard", "doc_id", "text").mapInArrow(answered, "query_id long, doc_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return answers.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from voxlake.plans import log_file as L
 
 
@@ -19,6 +21,13 @@ def test_lines_of_any_part_size(spark, tmp_path):
             assert got == [w for w in want if w[0] >= start]
 
 
+def test_a_log_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up lines for the test.
+    (tmp_path / "log").write_bytes((b"x" * 999 + b"\n") * 25_000)
+    lines = L.lines_from(spark, str(tmp_path / "log"), 0)
+    assert lines.count() == 25_000 and lines.select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_each_event_is_loaded_once(spark, tmp_path):
     # Made-up log lines for the test.
     events = [{"request_id": f"r{n}", "timestamp": 1772359200.5 + n, "text": "héllo", "length": n} for n in range(30)]

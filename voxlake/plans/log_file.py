@@ -16,7 +16,7 @@ from voxlake.sources.run_store import RunStore
 EVENTS = "byte_offset long, request_id string, timestamp double, text string, length int"
 REJECTED = "byte_offset long, line string"
 #: Bytes of the file that one task looks for lines in.
-PART = 64 << 20
+PART = 8 << 20
 READ = 4 << 20
 
 
@@ -62,15 +62,19 @@ def follow_log(spark: SparkSession, path: str, out: str) -> int:
     store = RunStore(utc(spark), out)
     start = store.read("position", "next long").agg(F.coalesce(F.max("next"), F.lit(0))).first()[0]
     run = store.begin()
-    lines = run.write("lines", lines_from(spark, path, start))
+    kinds = {"request_id": "string", "timestamp": "double", "text": "string", "length": "int"}
+    # Each line is parsed once, by the task that reads it.
+    parsed = lines_from(spark, path, start).select("byte_offset", "size", "line", J.single_json("line").alias("event"))
+    kind = F.when(J.is_object("event"), "event").when(~X.is_blank("line"), "rejected").otherwise("blank")
+    judged = parsed.select("*", kind.alias("kind"))
+    lines = run.write("lines", judged.select(
+        "byte_offset", "size", "kind", F.when(F.col("kind") == "rejected", F.col("line")).alias("line"),
+        *[J.field("event", name, of).alias(name) for name, of in kinds.items()]))
     read, after = lines.agg(F.count("*"), F.max(F.col("byte_offset") + F.col("size") + 1)).first()
     if not read:
         return 0
-    parsed = lines.filter(~X.is_blank("line")).select("byte_offset", "line", J.single_json("line").alias("event"))
-    kinds = {"request_id": "string", "timestamp": "double", "text": "string", "length": "int"}
-    run.write("events", parsed.filter(J.is_object("event")).select(
-        "byte_offset", *[J.field("event", name, kind).alias(name) for name, kind in kinds.items()]))
-    run.write("rejected", parsed.filter(~J.is_object("event")).select("byte_offset", "line"))
+    run.write("events", lines.filter("kind = 'event'").select("byte_offset", *kinds))
+    run.write("rejected", lines.filter("kind = 'rejected'").select("byte_offset", "line"))
     run.write("position", spark.createDataFrame([(after,)], "next long"))
     run.commit()
     return read

@@ -145,6 +145,25 @@ def test_line_rows_match_the_json_file_reader(spark, data_dir, tmp_path):
     assert bag(ours) == bag(reader)
 
 
+def test_each_line_is_parsed_once_and_only_whole_lines_count(spark):
+    from voxlake.streaming.sources import json_line_rows
+    # Made-up lines for the test: each with the lengths that it gives.
+    lines = [('{"length": 1}', [1]), (' {"length": 2}\t', [2]), ('[{"length": 3}, {"length": 4}, 5, null, [{"length": 6}]]', [3, 4, None, None, None]),
+             ("[]", []), ('{"length": 7} {"length": 8}', [None]), ('{"length": 9}, {"length": 10}', [None]), ('{"length": 11},', [None]),
+             ('{"length": 12}] junk', [None]), ('{"length": 13}], [1', [None]), ("]", [None]), ("null", [None]), ('"x"', [None]),
+             ('{"length": 14, "text": "a ] b"}', [14]), ('{"length": 15', [None]), ("  ", [])]
+    files = spark.createDataFrame([(str(n), "f", None, line) for n, (line, _) in enumerate(lines)], EVENT_FILE_SCHEMA)
+    files = files.union(spark.createDataFrame([("all", "f", None, "\r\n".join(x for x, _ in lines) + "\r\n\n{}\r{}"), ("none", "f", None, None)], EVENT_FILE_SCHEMA))
+    rows = json_line_rows(files, ["length", "text"], keep=("file_name",))
+    got = defaultdict(Counter)
+    for r in rows.collect():
+        got[r["file_name"]][r["length"]] += 1
+    want = {str(n): Counter(lengths) for n, (_, lengths) in enumerate(lines) if lengths}
+    assert got == {**want, "all": sum(want.values(), Counter([None, None]))}
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("concat([,") == 1
+
+
 def test_readers_skip_unfinished_batches(spark, tmp_path):
     write = overwrite_batch(str(tmp_path))
     for number in range(3):

@@ -229,7 +229,28 @@ def test_copies_of_very_long_texts_share_all_of_it(spark):
     text = " ".join(map(str, range(size)))
     table = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
     found = {tuple(r) for r in passages.repeated_passages(table).collect()}
-    assert found == {(1, 0, size, 1), (2, 0, size, 1)}
+    assert found == {(1, 0, size, 1, 0, True), (2, 0, size, 1, 0, True)}
+
+
+def test_all_texts_that_share_a_passage_can_be_read_from_the_result(spark):
+    own, parts = random.Random(8), [prose(55, 900 + n) for n in range(12)]
+    # Some texts repeat a part, also next to different ones, and some have a changed word in the middle.
+    texts = []
+    for n in range(40):
+        chosen = [own.choice(parts) for _ in range(own.randrange(1, 5))]
+        edited = changed(own.choice(parts) + " " + own.choice(parts), [60])
+        texts.append(" ".join([prose(20 + n, 2000 + n), *chosen, edited, prose(9, 3000 + n)]))
+    words = [t.split() for t in texts]
+    stretches = [{tuple(w[k:k + 50]) for k in range(len(w) - 49)} for w in words]
+    want = {(a, b) for a in range(40) for b in range(a) if stretches[a] & stretches[b]}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    by_source = defaultdict(list)
+    for r in passages.repeated_passages(table).filter("equal").collect():
+        begin, there = r["start"], r["source_start"]
+        assert words[r["doc_id"]][begin:begin + r["words"]] == words[r["source_id"]][there:there + r["words"]]
+        by_source[r["source_id"]].append((r["doc_id"], there, there + r["words"]))
+    found = {(a, b) for rows in by_source.values() for a, s, e in rows for b, t, f in rows if b < a and min(e, f) - max(s, t) >= 50}
+    assert found == want
 
 
 def test_codes_sort_texts_by_length():

@@ -4,11 +4,14 @@ import datetime as dt
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -299,6 +302,44 @@ def test_search_sends_no_copy_of_the_queries_to_every_shard(spark, monkeypatch):
     assert sorted(found.collect()) == sorted(whole) and len(whole) == 105
 
 
+def test_search_takes_little_memory_for_an_index():
+    own, n, docs = np.random.default_rng(3), 400_000, 2000
+    parts = [(np.sort(own.integers(0, docs // 4, n // 4)).astype(np.int32) + k * docs // 4, own.integers(0, n // 3, n // 4),
+              own.random(n // 4, np.float32)) for k in range(4)]
+    tracemalloc.start()
+    index = search.BlockIndex(list(range(docs)), parts)
+    held, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(index.owner) == n and held < 32 * n and most < 52 * n
+
+
+def test_search_reads_stored_queries_a_little_at_a_time(tmp_path):
+    own, size = np.random.default_rng(4), 300
+    for k in range(8):
+        ends = pa.array(np.arange(0, 2001 * size, size, np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.array(own.random(2000 * size).view(t))) for t in (np.int64, np.float64)]
+        parquet.write_table(pa.table([pa.array(range(k * 2000, k * 2000 + 2000)), *lists], ["query_id", "terms", "weights"]),
+                            tmp_path / f"{k}.parquet")
+    before, most, found = pa.total_allocated_bytes(), 0, []
+    for query, terms, weights in search._stored_queries(str(tmp_path)):
+        assert len(terms) == len(weights) == size
+        found.append(query)
+        most = max(most, pa.total_allocated_bytes() - before)
+    assert found == list(range(16_000)) and most < 24 << 20
+
+
+def test_search_cuts_shards_by_words_too(spark, monkeypatch):
+    texts = [prose(20 + k % 60, 1000 + k % 90) for k in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    queries = table.filter("doc_id % 10 = 0")
+    whole = search.search(table, queries, 7)
+    monkeypatch.setattr(search, "SHARD_WORDS", 500)
+    found = search.search(table, queries, 7)
+    shards = [int(re.search(r"pmod\(xxhash64\(doc_id#\d+L?, 42\), (\d+)\)", x._jdf.queryExecution().toString())[1]) for x in (whole, found)]
+    assert shards == [1, -(-sum(len(t.split()) for t in texts) // 500)]
+    assert sorted(found.collect()) == sorted(whole.collect())
+
+
 def test_classifier_tells_held_out_junk(spark, empty):
     good = [(k, prose(80, k), 1) for k in range(120)]
     bad = [(k + 200, " ".join(w + "%%%" for w in prose(80, k + 500).split()), 0) for k in range(60)]

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import dataset
+from pyarrow import dataset, parquet
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +28,8 @@ from voxlake.session import run_folder
 from voxlake.sources.files import open_root
 
 K1, B = 1.2, 0.75
-#: Documents a shard holds on average, and documents in a block.
-SHARD = 12_000
+#: Documents and words a shard holds on average, at most, and documents in a block.
+SHARD, SHARD_WORDS = 12_000, 8_000_000
 BLOCK = 64
 #: Tasks for each core; each searches an equal share of the shards, one after the other.
 TASKS = 3
@@ -55,30 +55,39 @@ def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return pairs // max(1, len(terms)), terms[pairs % max(1, len(terms))], counts, lengths
 
 
+def _scored(texts: pa.Array, first: int, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number from ``first`` on, term and score before weighting of each distinct word of each text."""
+    owner, terms, counts, lengths = _postings(texts)
+    norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
+    return (owner + first).astype(np.int32), terms, (counts * (K1 + 1) / (counts + norm[owner])).astype(np.float32)
+
+
 class BlockIndex:
     """The inverted index of one shard."""
 
-    def __init__(self, ids: list, parts: list[tuple[np.ndarray, ...]], mean_length: float):
-        """``parts`` hold owners in rising order, terms, counts and lengths; the list is emptied to free memory."""
+    def __init__(self, ids: list, parts: list[tuple[np.ndarray, ...]]):
+        """``parts`` hold owners in rising order, terms and scores; the list is emptied to free memory."""
         self.ids = np.array(ids, np.int64)
-        owner, terms, counts, lengths = (np.concatenate(x) for x in zip(*parts))
+        columns = [list(x) for x in zip(*parts)]
         parts.clear()
+        value, terms, owner = columns.pop(), np.concatenate(columns.pop()), columns.pop()
         order = np.argsort(terms, kind="stable")
-        self.owner = owner[order]
-        terms, counts = terms[order], counts[order]
-        del owner, order
-        norm = K1 * (1 - B + B * lengths / max(mean_length, 1e-9))
-        self.value = (counts * (K1 + 1) / (counts + norm[self.owner])).astype(np.float32)
-        block = self.owner // BLOCK
-        new_term = np.diff(terms, prepend=terms[:1] - 1) != 0
-        self.begin = np.flatnonzero(new_term | (np.diff(block, prepend=-1) != 0))
-        self.size = np.diff(np.append(self.begin, len(terms)))
-        self.block = block[self.begin]
-        self.best = np.maximum.reduceat(self.value, self.begin) if len(terms) else self.value
+        terms = terms[order]
+        new_term = np.append(True, terms[1:] != terms[:-1])[:len(terms)]
         self.terms = terms[new_term]
-        self.part = np.append(np.searchsorted(self.begin, np.flatnonzero(new_term)), len(self.begin))
-        self.first = np.append(self.begin, len(terms))[self.part]
-        self.peak = np.maximum.reduceat(self.best, self.part[:-1]) if len(terms) else self.best
+        del terms
+        self.owner = np.concatenate(owner)[order]
+        del owner
+        self.value = np.concatenate(value)[order]
+        del value, order
+        block = self.owner // BLOCK
+        begin = np.flatnonzero(new_term | (np.diff(block, prepend=-1) != 0))
+        self.block = block[begin]
+        self.best = np.maximum.reduceat(self.value, begin) if len(begin) else self.value
+        self.part = np.append(np.searchsorted(begin, np.flatnonzero(new_term)), len(begin))
+        self.begin = np.append(begin, len(self.owner)).astype(np.int32)
+        self.first = self.begin[self.part]
+        self.peak = np.maximum.reduceat(self.best, self.part[:-1]) if len(begin) else self.best
 
     def _least(self, scores: np.ndarray, k: int) -> float:
         """What a document has to reach: the k-th best score so far, or the next one as the query's own text may be among them."""
@@ -113,9 +122,11 @@ class BlockIndex:
             near = np.zeros(len(bound), bool)
             near[found // BLOCK] = True
             now = near[self.block[parts]]
-            postings = _ranges(self.begin[parts[now]], self.size[parts[now]])
+            begins = self.begin[parts[now]]
+            sizes = self.begin[parts[now] + 1] - begins
+            postings = _ranges(begins, sizes)
             scores += np.bincount(self.owner[postings], np.rint(
-                np.repeat(weight[now], self.size[parts[now]]) * self.value[postings]), minlength=len(scores))
+                np.repeat(weight[now], sizes) * self.value[postings]), minlength=len(scores))
         if own is not None:
             found = found[self.ids[found] != own]
         best = found[np.lexsort((self.ids[found], -scores[found]))[:k]]
@@ -123,13 +134,18 @@ class BlockIndex:
 
 
 def _stored_queries(folder: str):
-    """Id, terms and weights of every stored query, always in the same order."""
+    """Id, terms and weights of every stored query, always in the same order.
+
+    Reads a little at a time and nothing ahead, as every task does this beside its index.
+    """
     system, path = open_root(folder)
-    for batch in dataset.dataset(path, format="parquet", filesystem=system).to_batches(batch_size=512, use_threads=False):
-        ends = batch.column("terms").offsets.to_numpy()
-        terms, weights = (batch.column(c).values.to_numpy() for c in ("terms", "weights"))
-        for query, a, b in zip(batch.column("query_id").to_pylist(), ends, ends[1:]):
-            yield query, terms[a:b], weights[a:b]
+    for file in sorted(dataset.dataset(path, format="parquet", filesystem=system).files):
+        with parquet.ParquetFile(file, filesystem=system, pre_buffer=False, buffer_size=1 << 20) as stored:
+            for batch in stored.iter_batches(batch_size=512, use_threads=False):
+                ends = batch.column("terms").offsets.to_numpy()
+                terms, weights = (batch.column(c).values.to_numpy() for c in ("terms", "weights"))
+                for query, a, b in zip(batch.column("query_id").to_pylist(), ends, ends[1:]):
+                    yield query, terms[a:b], weights[a:b]
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -147,10 +163,17 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     def frequencies(batches):
         for batch in small_batches(batches, max_bytes=32 << 20):
-            _, terms, _, lengths = _postings(batch.column("text"))
-            found, counts = np.unique(terms, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts), pa.array(
-                np.append(lengths.sum(), np.zeros(len(found) - 1, np.int64)) if len(found) else lengths[:0])],
+            parts, total = [], 0
+            for piece in small_batches([batch]):  # word by word only a part at a time, to need less memory
+                _, terms, _, lengths = _postings(piece.column("text"))
+                parts.append(np.unique(terms, return_counts=True))
+                total += lengths.sum()
+            terms, counts = (np.concatenate(x) for x in zip(*parts))
+            found, at = np.unique(terms, return_inverse=True)
+            words = np.zeros(len(found), np.int64)
+            words[:1] = total
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(np.bincount(at, counts, len(found)).astype(np.int64)), pa.array(words)],
                 names=["term", "n", "words"])
 
     def query_terms(batches):
@@ -161,13 +184,14 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 names=["query_id", "term", "times"])
 
     known = docs.mapInArrow(frequencies, "term long, n long, words long")
-    mean_length = (known.agg(F.sum("words")).first()[0] or 0) / max(size, 1)
+    n_words = known.agg(F.sum("words")).first()[0] or 0
+    mean_length = n_words / max(size, 1)
     asked = queries.mapInArrow(query_terms, "query_id long, term long, times long")
     rarity = known.join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n"))
     weight = F.col("times") * F.log(1 + (size - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighed = asked.join(rarity, "term").groupBy("query_id").agg(
         F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms"))
-    shards = max(1, -(-size // SHARD))
+    shards = max(1, -(-size // SHARD), -(-n_words // SHARD_WORDS))
     folder = run_folder(docs.sparkSession, "search")
     weighed.select("query_id", F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights")).write.parquet(folder)
     n_queries = docs.sparkSession.read.parquet(folder).count()
@@ -178,7 +202,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         best_ids, best_scores = np.zeros((n_queries, k), np.int64), np.zeros((n_queries, k))
 
         def ask():
-            index = BlockIndex(ids, parts, mean_length) if parts else None
+            index = BlockIndex(ids, parts) if parts else None
             if index is None or not len(index.terms):
                 return
             for at, (query, terms, weights) in enumerate(_stored_queries(folder)):
@@ -188,9 +212,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     order = np.lexsort((found, -scores))[:k]
                     best_ids[at], best_scores[at] = found[order], scores[order]
 
-        for whole in batches:
-            if not whole.num_rows:
-                continue
+        for whole in small_batches(batches):
             shards_here = whole.column("shard").to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(shards_here)) + 1).tolist(), whole.num_rows]
             for a, b in zip(cuts, cuts[1:]):
@@ -202,8 +224,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 new = np.diff(named, prepend=named[0]) != 0
                 new[0], last = named[0] != last, named[-1]
                 for piece in small_batches([batch.filter(pa.array(new))]):
-                    owner, terms, counts, lengths = _postings(piece.column("text"))
-                    parts.append(((owner + len(ids)).astype(np.int32), terms, counts.astype(np.int32), lengths))
+                    parts.append(_scored(piece.column("text"), len(ids), mean_length))
                     ids.extend(piece.column("doc_id").to_pylist())
         ask()
         queries_here = np.fromiter((query for query, _, _ in _stored_queries(folder)), np.int64, n_queries)
